@@ -1,0 +1,16 @@
+"""Size checks before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a dimension may have and still be shipped to every task.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Broadcast ``df`` only when a count proves it small; otherwise leave the
+    join strategy to the optimizer (sort-merge, or AQE's runtime switch)."""
+    n = df.count()
+    return F.broadcast(df) if n <= limit else df
