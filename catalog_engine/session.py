@@ -16,17 +16,20 @@ def build_session(
     app_name: str = "catalog-engine",
     shuffle_partitions: int = 8,
     extra: dict | None = None,
+    driver_memory: str = "12g",
 ) -> SparkSession:
     """Return a session tuned for the catalog jobs.
 
     AQE stays on so that shuffle partitions are coalesced for small inputs and
     skewed join partitions are split for large ones. The UI is off: the jobs
-    are batch programs and need no web server.
+    are batch programs and need no web server. ``driver_memory`` only takes
+    effect when the session starts a new JVM (local mode).
     """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
