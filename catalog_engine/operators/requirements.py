@@ -264,53 +264,46 @@ def leaf_candidates(frags: DataFrame) -> DataFrame:
     A fragment with a range word gives its members (other tokens in the
     fragment are displaced); otherwise exactly one course token gives one
     leaf, unless the next word is ``units``. The two words before the range
-    or token are kept as ``w2`` and ``w1`` for the department lookup.
+    or token are kept as ``w2`` and ``w1`` for the department lookup. Each
+    fragment is read once: its leaves are built as an array and exploded.
     """
     base = frags.withColumn("leaf_text", directional_cut(F.col("fragment"))).where(
         F.col("leaf_text").isNotNull()
     )
     idx, word, words = first_range(F.col("leaf_text"))
-    with_range = base.select(
+    staged = base.select(
         "*", idx.alias("r_idx"), word.alias("r_word"), words.alias("r_words")
     ).withColumn("r_members", F.when(F.col("r_idx") > 0, range_members(F.col("r_word"))))
     is_range = F.coalesce(F.size("r_members") > 0, F.lit(False))
-    concurrent = F.col("leaf_text").contains("concurrent")
-
-    ranges = with_range.where(is_range).select(
-        *frags.columns,
-        F.posexplode("r_members").alias("p8", "code2"),
-        F.when(F.col("r_idx") > 1, F.element_at("r_words", F.col("r_idx") - 1)).alias("w1"),
-        F.when(
-            F.col("r_idx") > 2,
-            F.concat_ws(" ", F.element_at("r_words", F.col("r_idx") - 2), F.element_at("r_words", F.col("r_idx") - 1)),
-        ).alias("w2"),
-        concurrent.alias("concurrent"),
-        F.lit("range").alias("source"),
-    )
 
     t = F.col("leaf_text")
     start = F.regexp_instr(t, F.lit(TOKEN))
     prefix_words = F.split(F.substring(t, 1, start - 1), WORD_SPLIT, -1)
-    n_words = F.size(prefix_words)
     last = strip_ws(F.element_at(prefix_words, -1))
-    mentions = (
-        with_range.where(~is_range)
-        .where(F.regexp_count(t, F.lit(TOKEN)) == 1)
-        .where(~F.regexp_extract(t, TOKEN_NEXT_WORD, 1).startswith("units"))
-        .select(
-            *frags.columns,
-            F.lit(0).alias("p8"),
-            F.regexp_extract(t, TOKEN, 1).alias("code2"),
-            last.alias("w1"),
-            F.when(
-                n_words >= 2,
-                F.concat(strip_ws(F.element_at(prefix_words, -2)), F.lit(" "), last),
-            ).alias("w2"),
-            concurrent.alias("concurrent"),
-            F.lit("mention").alias("source"),
-        )
+    single = (F.regexp_count(t, F.lit(TOKEN)) == 1) & ~F.regexp_extract(
+        t, TOKEN_NEXT_WORD, 1
+    ).startswith("units")
+    r_idx = F.col("r_idx")
+    members = (
+        F.when(is_range, F.col("r_members"))
+        .when(single, F.array(F.regexp_extract(t, TOKEN, 1)))
+        .otherwise(F.array().cast("array<string>"))
+    )
+    w1 = F.when(is_range, F.when(r_idx > 1, F.element_at("r_words", r_idx - 1))).otherwise(last)
+    w2 = F.when(
+        is_range,
+        F.when(r_idx > 2, F.concat_ws(" ", F.element_at("r_words", r_idx - 2), F.element_at("r_words", r_idx - 1))),
+    ).otherwise(
+        F.when(F.size(prefix_words) >= 2, F.concat(strip_ws(F.element_at(prefix_words, -2)), F.lit(" "), last))
     )
-    return ranges.unionByName(mentions).withColumn("p8", F.col("p8").cast("int"))
+    return staged.select(
+        *frags.columns,
+        F.posexplode(members).alias("p8", "code2"),
+        w1.alias("w1"),
+        w2.alias("w2"),
+        t.contains("concurrent").alias("concurrent"),
+        F.when(is_range, F.lit("range")).otherwise(F.lit("mention")).alias("source"),
+    ).withColumn("p8", F.col("p8").cast("int"))
 
 
 def leaves(texts: DataFrame, categories: DataFrame, **kw) -> DataFrame:
