@@ -53,11 +53,19 @@ def normalize_code(c: Column | str) -> Column:
     return strip_ws(F.lower(F.translate(col_of(c), "\u00a0", " ")))
 
 
+# White space as in regular expressions' \s: space, tab, newline, vertical
+# tab, form feed, carriage return.
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def strip_ws(c: Column | str) -> Column:
-    """Remove white space (spaces, tabs, newlines) at both ends."""
-    return F.regexp_replace(col_of(c), r"^\s+|\s+$", "")
+    """Remove white space (spaces, tabs, newlines) at both ends.
+
+    A character-set trim, not a regular expression: it runs on every row of
+    the largest tables."""
+    return F.btrim(col_of(c), F.lit(WHITE_SPACE))
 
 
 def rstrip_ws(c: Column | str) -> Column:
     """Remove white space at the end."""
-    return F.regexp_replace(col_of(c), r"\s+$", "")
+    return F.rtrim(col_of(c), F.lit(WHITE_SPACE))

@@ -1,4 +1,4 @@
-"""Size checks before broadcasting."""
+"""Size checks before broadcasting, and spreading narrow inputs over the cluster."""
 
 from __future__ import annotations
 
@@ -14,3 +14,20 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
     join strategy to the optimizer (sort-merge, or AQE's runtime switch)."""
     n = df.count()
     return F.broadcast(df) if n <= limit else df
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` hash-partitioned by ``keys`` over all task slots when it arrives
+    in fewer partitions than the cluster has slots; otherwise ``df`` as is.
+
+    A few large files (one Parquet row group of crawled pages, say) are read
+    by one task each, and the heavy per-row work that follows (regular
+    expressions over whole pages) would stay in those few tasks. Spreading
+    costs one shuffle of the input, which is only paid when the input is
+    small enough to fit in fewer partitions than there are slots; a large
+    input is already read in parallel and passes through unchanged.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots, *keys)

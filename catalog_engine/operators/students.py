@@ -12,13 +12,17 @@ from pyspark.sql import functions as F
 
 from catalog_engine import rules
 from catalog_engine.functions.codes import join_code, strip_ws
+from catalog_engine.functions.sizing import spread
 from catalog_engine.operators import requirements as req
 from catalog_engine.sources.tables import read_table
 
 
 def normalized(transcripts: DataFrame) -> DataFrame:
-    """Department and number trimmed and lower-cased, as in the catalog."""
-    return transcripts.withColumn("dept", F.lower(strip_ws("dept"))).withColumn(
+    """Department and number trimmed and lower-cased, as in the catalog.
+
+    Records arriving in fewer partitions than there are task slots are
+    spread by student first, so the map-side aggregations run in parallel."""
+    return spread(transcripts, "student_id").withColumn("dept", F.lower(strip_ws("dept"))).withColumn(
         "code2", F.lower(strip_ws("code2"))
     )
 
@@ -64,7 +68,7 @@ def department_enrollment(transcripts: DataFrame) -> DataFrame:
     student) and summed, so the hot department is spread over many
     students' keys rather than one task.
     """
-    rows = transcripts.withColumn("dept", F.lower(strip_ws("dept"))).distinct()
+    rows = spread(transcripts, "student_id").withColumn("dept", F.lower(strip_ws("dept"))).distinct()
     per_student = rows.groupBy("dept", "term", "student_id").agg(F.count(F.lit(1)).alias("n"))
     return per_student.groupBy("dept", "term").agg(
         F.count(F.lit(1)).alias("n_students"), F.sum("n").alias("n_records")

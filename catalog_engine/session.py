@@ -21,7 +21,11 @@ def build_session(
     """Return a session tuned for the catalog jobs.
 
     AQE stays on so that shuffle partitions are coalesced for small inputs and
-    skewed join partitions are split for large ones. The UI is off: the jobs
+    skewed join partitions are split for large ones. Coalescing may go down
+    to 128 KiB partitions: prerequisite texts and catalog blocks are small in
+    bytes but expensive per byte (regular-expression cascades that multiply
+    rows), so a small table still gets one partition per task slot. Large
+    inputs are unaffected, since their partitions are far above the minimum. The UI is off: the jobs
     are batch programs and need no web server. ``driver_memory`` only takes
     effect when the session starts a new JVM (local mode).
     """
@@ -32,6 +36,7 @@ def build_session(
         .config("spark.driver.memory", driver_memory)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "128k")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
