@@ -108,27 +108,41 @@ def accept_in_order(blocks: DataFrame, stored_codes: DataFrame) -> DataFrame:
     )
 
 
-def order_offsets(df: DataFrame, group: str, within: str, size: Column) -> DataFrame:
-    """Add ``before``: the sum of ``size`` over all rows ordered before each
-    row, in order of ``group`` then ``within``.
-
-    Only one row per group (per page) passes through the global ordering
-    window; rows are numbered inside their group in parallel.
+def order_offsets(df: DataFrame, group: str, within: str, sizes: dict[str, Column]) -> DataFrame:
+    """Add, for every ``name, size`` of ``sizes``, a column ``name``: the sum
+    of ``size`` over all rows ordered before each row, in order of ``group``
+    then ``within``.
+
+    No step passes all rows through one task. Rows are summed per group
+    (page); the group sums are range-partitioned in group order and
+    checkpointed, which fixes each group's partition; the per-partition
+    totals (one row per partition, so their number is bounded by the
+    partition count) give each partition its starting offset; a running sum
+    inside each partition gives each group's start, and a running sum inside
+    each group gives each row's.
     """
-    sized = df.withColumn("_size", size.cast("long"))
-    per_group = sized.groupBy(group).agg(F.sum("_size").alias("_group_size"))
-    global_order = Window.orderBy(group).rowsBetween(Window.unboundedPreceding, -1)
-    group_start = per_group.select(
-        group, F.coalesce(F.sum("_group_size").over(global_order), F.lit(0)).alias("_group_start")
+    names = list(sizes)
+    sized = df.select("*", *[c.cast("long").alias(f"_s_{n}") for n, c in sizes.items()])
+    per_group = sized.groupBy(group).agg(*[F.sum(f"_s_{n}").alias(f"_g_{n}") for n in names])
+    ranged = cut_lineage(
+        per_group.repartitionByRange(group).withColumn("_part", F.spark_partition_id())
     )
-    in_group = Window.partitionBy(group).orderBy(within).rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        sized.join(group_start, group)
-        .withColumn(
-            "before",
-            F.col("_group_start") + F.coalesce(F.sum("_size").over(in_group), F.lit(0)),
-        )
-        .drop("_size", "_group_start")
+    part_totals = ranged.groupBy("_part").agg(*[F.sum(f"_g_{n}").alias(f"_p_{n}") for n in names])
+    earlier_parts = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    part_start = part_totals.select(
+        "_part", *[F.coalesce(F.sum(f"_p_{n}").over(earlier_parts), F.lit(0)).alias(f"_ps_{n}") for n in names]
+    )
+    earlier_groups = Window.partitionBy("_part").orderBy(group).rowsBetween(Window.unboundedPreceding, -1)
+    group_start = ranged.join(F.broadcast(part_start), "_part").select(
+        group,
+        *[(F.col(f"_ps_{n}") + F.coalesce(F.sum(f"_g_{n}").over(earlier_groups), F.lit(0))).alias(f"_gs_{n}")
+          for n in names],
+    )
+    earlier_rows = Window.partitionBy(group).orderBy(within).rowsBetween(Window.unboundedPreceding, -1)
+    return sized.join(group_start, group).select(
+        *df.columns,
+        *[(F.col(f"_gs_{n}") + F.coalesce(F.sum(f"_s_{n}").over(earlier_rows), F.lit(0))).alias(n)
+          for n in names],
     )
 
 
@@ -149,10 +163,13 @@ def assign_ids(
     ``first_code_id`` (the own code's ``course_code_id``; the other listings
     follow consecutively).
     """
-    counted = order_offsets(accepted_blocks, group, within, F.lit(1))
-    counted = counted.withColumn("id", F.lit(max_id) + F.col("before") + 1).drop("before")
-    listed = order_offsets(counted, group, within, F.size("listings"))
-    return listed.withColumn("first_code_id", F.lit(max_code_id) + F.col("before") + 1).drop("before")
+    counted = order_offsets(
+        accepted_blocks, group, within,
+        {"_blocks_before": F.lit(1), "_listings_before": F.size("listings")},
+    )
+    return counted.withColumn("id", F.lit(max_id) + F.col("_blocks_before") + 1).withColumn(
+        "first_code_id", F.lit(max_code_id) + F.col("_listings_before") + 1
+    ).drop("_blocks_before", "_listings_before")
 
 
 def listing_rows(numbered: DataFrame) -> DataFrame:

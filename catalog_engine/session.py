@@ -51,13 +51,19 @@ def build_session(
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the setting is absent (a local session, a test) a private folder is
-    created once and recorded in the session, so later calls agree. The
+    When the setting is absent in a local session (a test, a laptop) a
+    private folder is created once and recorded in the session, so later
+    calls agree; a cluster session without the setting is an error, since a
+    machine-local folder would not survive the loss of that machine. The
     SparkContext checkpoint folder is pointed at the same place, which makes
     ``DataFrame.checkpoint()`` write there.
     """
     folder = spark.conf.get(CHECKPOINT_CONF, None)
     if not folder:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"set {CHECKPOINT_CONF} to a folder on storage shared by all executors"
+            )
         folder = tempfile.mkdtemp(prefix="catalog-engine-")
         spark.conf.set(CHECKPOINT_CONF, folder)
     sc = spark.sparkContext

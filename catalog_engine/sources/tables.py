@@ -7,6 +7,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from catalog_engine.sources import storage
+
 # Declared column types of the catalog tables (DDL-level; ids are BIGINT).
 SCHEMAS = {
     "categories": "ord INT, long_s STRING, short STRING, alt STRING",
@@ -34,17 +36,18 @@ SCHEMAS = {
 }
 
 
-def table_path(folder: str, name: str) -> str:
-    """Location of table ``name`` in ``folder``: ``name.parquet`` or ``name/``."""
+def table_path(spark: SparkSession, folder: str, name: str) -> str:
+    """Location of table ``name`` in ``folder``: ``name.parquet`` (a file or
+    a folder of parts) when present, else ``name/``."""
     single = os.path.join(folder, f"{name}.parquet")
-    if os.path.exists(single) or "://" in folder:
+    if storage.exists(spark, single):
         return single
     return os.path.join(folder, name)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one stored table; the declared schema is not forced on the file."""
-    return spark.read.parquet(table_path(folder, name))
+    return spark.read.parquet(table_path(spark, folder, name))
 
 
 @dataclass(frozen=True)

@@ -79,7 +79,7 @@ def incremental_course_ingest(
     per appended course with the page it came from."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        commit_batch(out_dir, batch_id, lambda stage: ingest_batch(spark, batch, base, out_dir, stage))
+        commit_batch(spark, out_dir, batch_id, lambda stage: ingest_batch(spark, batch, base, out_dir, stage))
 
     query = (
         spark.readStream.schema(SCHEMAS["catalog_pages"])
@@ -97,6 +97,6 @@ def incremental_course_ingest(
 def run_incremental_course_ingest(spark: SparkSession, folder: str) -> DataFrame:
     out = run_dir(spark, "course-stream")
     return incremental_course_ingest(
-        spark, stream_source_path(folder, "catalog_pages"), Catalog.read(spark, folder),
+        spark, stream_source_path(spark, folder, "catalog_pages"), Catalog.read(spark, folder),
         os.path.join(out, "batches"), os.path.join(out, "checkpoint"),
     )

@@ -17,6 +17,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from catalog_engine.functions.sizing import broadcast_if_small
 from catalog_engine.session import run_dir
 from catalog_engine.sources.tables import SCHEMAS
 from catalog_engine.streaming.common import commit_batch, committed_batches, stream_source_path
@@ -31,7 +32,9 @@ def fold_batch(state: DataFrame, batch: DataFrame, late_after_days: int = 180) -
         "term", F.least("first_recorded", "b_first").alias("first")
     )
     threshold = F.col("first") + F.expr(f"INTERVAL {int(late_after_days)} DAYS")
-    counted = batch.join(firsts, "term").groupBy("term").agg(
+    # One row per term: a proven-small side, so the batch is not shuffled
+    # onto a handful of term keys.
+    counted = batch.join(broadcast_if_small(firsts), "term").groupBy("term").agg(
         F.count(F.lit(1)).alias("b_records"),
         F.count(F.when(F.col("recorded_at") > threshold, 1)).alias("b_late"),
     )
@@ -48,7 +51,7 @@ def fold_batch(state: DataFrame, batch: DataFrame, late_after_days: int = 180) -
 
 
 def latest_state(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame:
-    batches = committed_batches(out_dir)
+    batches = committed_batches(spark, out_dir)
     if before is not None:
         batches = [b for b in batches if int(b.rsplit("=", 1)[1]) < before]
     if not batches:
@@ -71,7 +74,7 @@ def late_records_stream(
             fold_batch(latest_state(spark, out_dir, before=batch_id), batch, late_after_days).write.parquet(
                 os.path.join(stage, "state"))
 
-        commit_batch(out_dir, batch_id, write)
+        commit_batch(spark, out_dir, batch_id, write)
 
     query = (
         spark.readStream.schema(SCHEMAS["transcripts"])
@@ -90,7 +93,7 @@ def late_records_stream(
 def run_late_records_stream(spark: SparkSession, folder: str) -> DataFrame:
     out = run_dir(spark, "late-records")
     return late_records_stream(
-        spark, stream_source_path(folder, "transcripts"), os.path.join(out, "state"), os.path.join(out, "checkpoint")
+        spark, stream_source_path(spark, folder, "transcripts"), os.path.join(out, "state"), os.path.join(out, "checkpoint")
     )
 
 

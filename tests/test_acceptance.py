@@ -64,3 +64,20 @@ def test_ids_follow_arrival_order(spark):
     numbered = load.assign_ids(df, "page", "pos", 100, 500)
     got = sorted((r.page, r.pos, r.id, r.first_code_id) for r in numbered.collect())
     assert got == [("p1", 1, 101, 501), ("p1", 2, 102, 503), ("p2", 1, 103, 504)]
+
+
+def test_ids_over_many_partitions_match_sequential_numbering(spark):
+    rng = random.Random(11)
+    rows = []
+    for page in range(400):
+        for pos in rng.sample(range(1, 40), rng.randint(0, 6)):
+            rows.append((f"page{page:04d}", pos, [f"d {page}-{pos}-{k}" for k in range(rng.randint(1, 3))]))
+    df = spark.createDataFrame(rows, "page STRING, pos INT, listings ARRAY<STRING>").repartition(7)
+    numbered = load.assign_ids(df, "page", "pos", 1000, 5000)
+    got = sorted((r.page, r.pos, r.id, r.first_code_id) for r in numbered.collect())
+    want, next_id, next_code = [], 1001, 5001
+    for page, pos, listings in sorted(rows):
+        want.append((page, pos, next_id, next_code))
+        next_id += 1
+        next_code += len(listings)
+    assert got == want
