@@ -22,10 +22,11 @@ def own_codes(courses: DataFrame, codes: DataFrame) -> DataFrame:
     return courses.join(own.select("id", "c.*"), "id")
 
 
-def merge_multi_term(courses: DataFrame, codes: DataFrame, pattern: str | None = None) -> DataFrame:
-    """One row per stem with two or more member courses. With ``pattern``,
-    only courses whose grading or final text contains it (case-insensitive)
-    are members."""
+def multi_term_members(courses: DataFrame, codes: DataFrame, pattern: str | None = None) -> DataFrame:
+    """Courses whose own code is a term of a sequence, with their ``stem``
+    (department, a space, the number without its term letter). With
+    ``pattern``, only courses whose grading or final text contains it
+    (case-insensitive) are members."""
     members = own_codes(courses, codes).where(F.col("code2").rlike(MULTI_TERM))
     if pattern is not None:
         p = pattern.lower()
@@ -34,8 +35,14 @@ def merge_multi_term(courses: DataFrame, codes: DataFrame, pattern: str | None =
             | F.coalesce(F.lower("final").contains(p), F.lit(False))
         )
     stem = F.concat(F.col("code1"), F.lit(" "), F.regexp_replace("code2", "[abc]$", ""))
+    return members.withColumn("stem", stem)
+
+
+def merge_multi_term(courses: DataFrame, codes: DataFrame, pattern: str | None = None) -> DataFrame:
+    """One row per stem with two or more member courses: the smallest id
+    and its title, summed units, OR-ed term flags and the member count."""
     return (
-        members.withColumn("stem", stem)
+        multi_term_members(courses, codes, pattern)
         .groupBy("stem")
         .agg(
             F.min("id").alias("id"),
@@ -45,12 +52,25 @@ def merge_multi_term(courses: DataFrame, codes: DataFrame, pattern: str | None =
             F.bool_or(F.coalesce("spring", F.lit(False))).alias("spring"),
             F.bool_or(F.coalesce("summer", F.lit(False))).alias("summer"),
             F.count(F.lit(1)).cast("int").alias("n_members"),
-            F.collect_list("id").alias("member_ids"),
         )
         .where(F.col("n_members") >= 2)
     )
 
 
+def multi_term_remap(courses: DataFrame, codes: DataFrame, pattern: str | None = None) -> DataFrame:
+    """``old_id`` -> ``new_id`` for every member of a merged stem. Members
+    are joined to their stem's survivor rather than collected into a list,
+    so a stem shared by very many courses is never held in one row."""
+    survivors = merge_multi_term(courses, codes, pattern).select("stem", F.col("id").alias("new_id"))
+    return multi_term_members(courses, codes, pattern).select(F.col("id").alias("old_id"), "stem").join(
+        survivors, "stem").select("old_id", "new_id")
+
+
+def merged_multi_term_catalog(catalog: Catalog, pattern: str | None = None) -> Catalog:
+    """The catalog after merging sequences: child rows moved to survivors."""
+    return remap_children(catalog, multi_term_remap(catalog.courses, catalog.course_codes, pattern))
+
+
 def merge_labs(courses: DataFrame, codes: DataFrame) -> DataFrame:
     """Labs whose base code (the own code without the final ``l``) is the
     own code of another course: ``lab_id``, ``base_id`` (smallest), summed units."""
@@ -83,12 +103,15 @@ def remap_children(catalog: Catalog, remap: DataFrame) -> Catalog:
     return Catalog(catalog.courses.join(gone, "id", "left_anti"), moved(catalog.course_codes), moved(catalog.prereqs))
 
 
-def multi_term_remap(merged: DataFrame) -> DataFrame:
-    return merged.select(F.explode("member_ids").alias("old_id"), F.col("id").alias("new_id"))
+def merged_labs_catalog(catalog: Catalog) -> Catalog:
+    """The catalog after folding labs: child rows moved to the base course."""
+    remap = merge_labs(catalog.courses, catalog.course_codes).select(
+        F.col("lab_id").alias("old_id"), F.col("base_id").alias("new_id"))
+    return remap_children(catalog, remap)
 
 
 def run_merge_multi_term(spark: SparkSession, folder: str) -> DataFrame:
-    return merge_multi_term(read_table(spark, folder, "courses"), read_table(spark, folder, "course_codes")).drop("member_ids")
+    return merge_multi_term(read_table(spark, folder, "courses"), read_table(spark, folder, "course_codes"))
 
 
 def run_merge_labs(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,7 +120,7 @@ def run_merge_labs(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_merge_year_long(spark: SparkSession, folder: str, pattern: str = "year long series") -> DataFrame:
     return merge_multi_term(read_table(spark, folder, "courses"), read_table(spark, folder, "course_codes"),
-                            pattern=pattern).drop("member_ids")
+                            pattern=pattern)
 
 
 _OWN = """(SELECT c.*, o.full_code, o.code1, o.code2 FROM courses c JOIN (
