@@ -454,20 +454,23 @@ SELECT course_code_id, id, code2 FROM course_codes
 WHERE code2 NOT IN ('24', '39', '84', '97', '98', '99', '197', '198', '199')
 """
 
-CLEAN_CATALOG_SQL = f"""
+KEPT_COURSES_SQL = f"""
 WITH facts AS (
   SELECT id,
          bool_or(regexp_matches(code2, '{_NUMBER_RE}')) AS by_number,
          bool_or(starts_with(code2, 'h') OR starts_with(code2, 'n')) AS by_prefix,
          max({_NUM_OF}) AS max_number
   FROM course_codes GROUP BY id
-), kept AS (
-  SELECT c.id FROM courses c LEFT JOIN facts f USING (id)
-  WHERE NOT coalesce(f.by_number, false)
-    AND NOT coalesce(f.by_prefix, false)
-    AND NOT (c.division IS NULL AND coalesce(f.max_number, 0) >= 500)
-    AND c.level IS DISTINCT FROM 'graduate examination preparation'
-), rw AS (
+)
+SELECT c.id FROM courses c LEFT JOIN facts f USING (id)
+WHERE NOT coalesce(f.by_number, false)
+  AND NOT coalesce(f.by_prefix, false)
+  AND NOT (c.division IS NULL AND coalesce(f.max_number, 0) >= 500)
+  AND c.level IS DISTINCT FROM 'graduate examination preparation'
+"""
+
+CLEAN_CATALOG_SQL = f"""
+WITH kept AS ({KEPT_COURSES_SQL}), rw AS (
   SELECT course_code_id, id, code1,
          regexp_replace(regexp_replace(code2, '^r', ''), '^([a-z]*[0-9]+)ac.*$', '\\1') AS code2
   FROM course_codes WHERE id IN (SELECT id FROM kept)

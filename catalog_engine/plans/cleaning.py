@@ -13,7 +13,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalog_engine.operators.clean import cascade_delete, clean_catalog
+from catalog_engine.operators.clean import (
+    ASSIGN_DIVISION_SQL,
+    CLEAN_CATALOG_SQL,
+    KEPT_COURSES_SQL,
+    RECODE_FIELDS_SQL,
+    cascade_delete,
+    clean_catalog,
+)
 from catalog_engine.session import run_dir
 from catalog_engine.sources.tables import Catalog
 
@@ -94,3 +101,13 @@ SELECT 'prereqs', count(*) FROM prereqs WHERE id NOT IN (SELECT id FROM ids)
 """
 
 WORKING_COPY_SQL = "SELECT id, prereq, true AS flag FROM prereqs"
+
+CATALOG_CLEANING_SQL = f"""
+WITH kept AS ({KEPT_COURSES_SQL}),
+div AS ({ASSIGN_DIVISION_SQL}),
+rec AS ({RECODE_FIELDS_SQL}),
+codes AS ({CLEAN_CATALOG_SQL}),
+n AS (SELECT id, count(*)::INTEGER AS n_codes FROM codes GROUP BY id)
+SELECT k.id, div.division, rec.level, rec.grading, rec.final, coalesce(n.n_codes, 0)::INTEGER AS n_codes
+FROM kept k JOIN div USING (id) JOIN rec USING (id) LEFT JOIN n USING (id)
+"""
