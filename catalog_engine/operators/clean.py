@@ -482,3 +482,42 @@ SELECT course_code_id, id, code1 || ' ' || code2 AS full_code, code1, code2 FROM
 def clean_catalog_from(spark: SparkSession, folder: str) -> Cleaned:
     """The cleaning applied to the tables stored in ``folder``."""
     return clean_catalog(Catalog.read(spark, folder))
+
+CHANGE_LOG_SQL = f"""
+WITH facts AS (
+  SELECT id,
+         bool_or(regexp_matches(code2, '{_NUMBER_RE}')) AS by_number,
+         bool_or(starts_with(code2, 'h') OR starts_with(code2, 'n')) AS by_prefix,
+         max({_NUM_OF}) AS max_number
+  FROM course_codes GROUP BY id
+), judged AS (
+  SELECT c.id, c.division AS division_before, c.level AS level_before,
+         c.grading AS grading_before, c.final AS final_before,
+         CASE WHEN coalesce(f.by_number, false) THEN 'number'
+              WHEN coalesce(f.by_prefix, false) THEN 'prefix'
+              WHEN c.division IS NULL AND coalesce(f.max_number, 0) >= 500 THEN 'division_drop'
+              WHEN c.level = 'graduate examination preparation' THEN 'field_drop' END AS drop_rule
+  FROM courses c LEFT JOIN facts f USING (id)
+), div AS ({ASSIGN_DIVISION_SQL}),
+rec AS ({RECODE_FIELDS_SQL}),
+kept AS (SELECT * FROM judged JOIN div USING (id) JOIN rec USING (id) WHERE drop_rule IS NULL),
+rw AS (
+  SELECT course_code_id, id, code2 AS raw, regexp_replace(code2, '^r', '') AS mid,
+         regexp_replace(regexp_replace(code2, '^r', ''), '^([a-z]*[0-9]+)ac.*$', '\\1') AS cut
+  FROM course_codes WHERE id IN (SELECT id FROM kept)
+)
+SELECT id, drop_rule AS rule, NULL::BIGINT AS key, NULL AS before, NULL AS after
+FROM judged WHERE drop_rule IS NOT NULL
+UNION ALL
+SELECT id, 'division', NULL, NULL, division FROM kept WHERE division_before IS NULL AND division IS NOT NULL
+UNION ALL
+SELECT id, 'strip_prefix', course_code_id, raw, mid FROM rw WHERE raw <> mid
+UNION ALL
+SELECT id, 'strip_suffix', course_code_id, mid, cut FROM rw WHERE mid <> cut
+UNION ALL
+SELECT id, 'level', NULL, level_before, level FROM kept WHERE level_before IS DISTINCT FROM level
+UNION ALL
+SELECT id, 'grading', NULL, grading_before, grading FROM kept WHERE grading_before IS DISTINCT FROM grading
+UNION ALL
+SELECT id, 'final', NULL, final_before, final FROM kept WHERE final_before IS DISTINCT FROM final
+"""

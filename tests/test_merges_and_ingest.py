@@ -97,3 +97,45 @@ def test_distinct_students_within_stated_error(spark):
     assert all(r.n_students == r.exact for r in rows if r.exact < 100)
     close = sum(abs(r.n_students - r.exact) <= 0.05 * r.exact for r in rows)
     assert close >= 0.95 * len(rows)
+
+
+def test_upsert_refreshes_matched_keeps_unmatched_and_inserts_new(spark):
+    from catalog_engine.operators import load
+
+    cat = made_up_catalog(spark)
+    crawled = spark.createDataFrame(
+        [
+            ("math 1a", 1, "New Calculus", "new text", 5, "undergraduate", False, False, True, "g", "f"),
+            ("math 1a", 2, "Newer Calculus", "newer text", 6, "graduate", True, True, True, "g2", "f2"),
+            ("geo 3", 1, "Rocks", "about rocks", 2, "undergraduate", True, False, False, None, None),
+        ],
+        "own_code STRING, order INT, title STRING, description STRING, units INT, level STRING, "
+        "fall BOOLEAN, spring BOOLEAN, summer BOOLEAN, grading STRING, final STRING",
+    )
+    merged = {(r.own_code, r.id): r for r in load.upsert_courses(cat.courses, cat.course_codes, crawled).collect()}
+    updated = merged[("math 1a", 4)]
+    assert (updated.title, updated.units, updated.level, updated.action) == ("Calculus", 6, "graduate", "update")
+    assert merged[("math 1b", 5)].action == "keep" and merged[("math 1b", 5)].units == 4
+    new = merged[("geo 3", None)]
+    assert (new.title, new.division, new.action) == ("Rocks", None, "insert")
+    assert len(merged) == 8 + 1
+
+
+def test_dangling_prereqs_lists_only_missing_courses(spark, tmp_path):
+    from catalog_engine.operators import requirements
+
+    cat = made_up_catalog(spark)
+    prereqs = spark.createDataFrame(
+        [(1, "math 1a and physics 99z", True), (4, "chem r10 or chem 10ac; astron 5", True)],
+        SCHEMAS["prereqs"])
+    categories = spark.createDataFrame(
+        [(1, "mathematics", "math", None), (2, "physics", "physics", None), (3, "chemistry", "chem", None),
+         (4, "astronomy", "astron", None)], SCHEMAS["categories"])
+    folder = str(tmp_path)
+    cat.courses.write.parquet(os.path.join(folder, "courses.parquet"))
+    cat.course_codes.write.parquet(os.path.join(folder, "course_codes.parquet"))
+    prereqs.write.parquet(os.path.join(folder, "prereqs.parquet"))
+    categories.write.parquet(os.path.join(folder, "categories.parquet"))
+    got = sorted((r.id, r.required_code, r.cleaned_code)
+                 for r in requirements.run_dangling_prereqs(spark, folder).collect())
+    assert got == [(1, "physics 99z", "physics 99z"), (4, "astron 5", "astron 5")]
