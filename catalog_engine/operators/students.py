@@ -14,6 +14,7 @@ from catalog_engine import rules
 from catalog_engine.functions.codes import join_code, strip_ws
 from catalog_engine.functions.sizing import spread
 from catalog_engine.operators import requirements as req
+from catalog_engine.session import cut_lineage
 from catalog_engine.sources.tables import read_table
 
 
@@ -105,31 +106,28 @@ def distinct_students_approx(
 # --- eligibility ------------------------------------------------------------------
 
 
-def request_leaves(requests: DataFrame, prereqs: DataFrame, codes: DataFrame, categories: DataFrame) -> DataFrame:
-    """Leaves of the requirements of every requested course, one row per
-    (request, leaf). Only texts of requested courses are parsed."""
+def requested_texts(requests: DataFrame, prereqs: DataFrame, codes: DataFrame) -> DataFrame:
+    """Prerequisite texts of the requested courses only, with their home
+    departments."""
     wanted = requests.select(F.col("course_id").alias("id")).distinct()
-    texts = req.texts_with_home(prereqs.join(wanted, "id", "left_semi"), codes)
-    leaves = req.leaves(texts, categories)
-    return requests.select("request_id", "student_id", F.col("course_id").alias("id")).join(leaves, "id")
+    return req.texts_with_home(prereqs.join(wanted, "id", "left_semi"), codes)
 
 
 def evaluate_requests(
     requests: DataFrame,
     transcripts: DataFrame,
-    prereqs: DataFrame,
-    codes: DataFrame,
-    categories: DataFrame,
+    course_leaves: DataFrame,
     courses: DataFrame,
 ) -> DataFrame:
     """Per request: ``eligible`` (NULL when the course is unknown; true when
     it has no requirement), the leaf count and the unmet required codes.
 
+    ``course_leaves`` are the parsed leaves of the requested courses' texts.
     A leaf is met when the student completed the course, or when it may be
     taken concurrently and the student is taking it now. A course with
     several prerequisite texts needs all of them.
     """
-    leaves = request_leaves(requests, prereqs, codes, categories)
+    leaves = requests.select("request_id", "student_id", F.col("course_id").alias("id")).join(course_leaves, "id")
     records = completed_courses(transcripts)
     valued = leaves.join(records, ["student_id", "dept", "code2"], "left").withColumn(
         "met",
@@ -163,11 +161,11 @@ def eligibility_report(spark: SparkSession, folder: str) -> DataFrame:
     rendered requirement and the required courses still missing."""
     t = {name: read_table(spark, folder, name) for name in
          ("eligibility_requests", "transcripts", "prereqs", "course_codes", "categories", "courses")}
-    answers = evaluate_requests(t["eligibility_requests"], t["transcripts"], t["prereqs"],
-                                t["course_codes"], t["categories"], t["courses"])
-    wanted = t["eligibility_requests"].select(F.col("course_id").alias("id")).distinct()
-    texts = req.texts_with_home(t["prereqs"].join(wanted, "id", "left_semi"), t["course_codes"])
-    rendered = req.render_requirements(texts, req.leaves(texts, t["categories"]))
+    texts = cut_lineage(requested_texts(t["eligibility_requests"], t["prereqs"], t["course_codes"]))
+    # Parsed once, materialised, and used both to evaluate and to render.
+    course_leaves = cut_lineage(req.leaves(texts, t["categories"]))
+    answers = evaluate_requests(t["eligibility_requests"], t["transcripts"], course_leaves, t["courses"])
+    rendered = req.render_requirements(texts, course_leaves)
     per_course = rendered.groupBy("id").agg(
         F.array_join(F.array_sort(F.collect_list("requirement")), " ; ").alias("requirement")
     )
@@ -209,8 +207,9 @@ def run_distinct_students_approx(spark: SparkSession, folder: str) -> DataFrame:
 def run_eligibility(spark: SparkSession, folder: str) -> DataFrame:
     t = {name: read_table(spark, folder, name) for name in
          ("eligibility_requests", "transcripts", "prereqs", "course_codes", "categories", "courses")}
-    return evaluate_requests(t["eligibility_requests"], t["transcripts"], t["prereqs"],
-                             t["course_codes"], t["categories"], t["courses"]).select(
+    texts = requested_texts(t["eligibility_requests"], t["prereqs"], t["course_codes"])
+    course_leaves = req.leaves(texts, t["categories"])
+    return evaluate_requests(t["eligibility_requests"], t["transcripts"], course_leaves, t["courses"]).select(
         "request_id", "student_id", "course_id", "eligible", "n_leaves")
 
 
