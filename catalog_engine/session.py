@@ -25,8 +25,11 @@ def build_session(
     to 128 KiB partitions: prerequisite texts and catalog blocks are small in
     bytes but expensive per byte (regular-expression cascades that multiply
     rows), so a small table still gets one partition per task slot. Large
-    inputs are unaffected, since their partitions are far above the minimum. The UI is off: the jobs
-    are batch programs and need no web server. ``driver_memory`` only takes
+    inputs are unaffected, since their partitions are far above the minimum.
+    Kryo serializes checkpointed data (the iterative jobs checkpoint every
+    round) faster and smaller than Java serialization; DataFrame shuffles
+    keep Spark's own row format either way. The UI is off: the jobs are
+    batch programs and need no web server. ``driver_memory`` only takes
     effect when the session starts a new JVM (local mode).
     """
     builder = (
@@ -42,6 +45,7 @@ def build_session(
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.serializer", "org.apache.spark.serializer.KryoSerializer")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
