@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from catalog_engine.operators import requirements as req
 from catalog_engine.operators.reviews import review_cycle
 from catalog_engine.plans.cleaning import catalog_cleaning
-from catalog_engine.plans.ingest import append_new_departments, course_ingest, department_ingest
+from catalog_engine.plans.ingest import after_ingest, append_new_departments, course_ingest, department_ingest
 from catalog_engine.session import run_dir
 from catalog_engine.sources.tables import Catalog, read_table
 
@@ -30,8 +30,9 @@ def catalog_refresh(spark: SparkSession, folder: str, out_dir: str) -> DataFrame
     append_new_departments(categories, new_departments).write.parquet(os.path.join(out_dir, "categories"))
     categories = spark.read.parquet(os.path.join(out_dir, "categories"))
 
-    course_ingest(spark, pages, Catalog.read(spark, folder), os.path.join(out_dir, "ingest"))
-    ingested = Catalog.read(spark, os.path.join(out_dir, "ingest", "catalog"))
+    base = Catalog.read(spark, folder)
+    course_ingest(spark, pages, base, os.path.join(out_dir, "ingest"))
+    ingested = after_ingest(spark, base, os.path.join(out_dir, "ingest"))
 
     cleaned, _, _ = catalog_cleaning(spark, ingested, os.path.join(out_dir, "cleaning"))
     reviewed = review_cycle(cleaned.prereqs, read_table(spark, folder, "verdicts"))

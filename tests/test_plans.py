@@ -26,8 +26,8 @@ def test_course_ingest_rerun_adds_nothing(spark, small_dir):
     first = ingest.course_ingest(spark, pages, Catalog.read(spark, small_dir), os.path.join(out, "one"))
     n_new = first.count()
     assert n_new > 0
-    after = cleaning.read_catalog(spark, os.path.join(out, "one", "catalog"))
     base = Catalog.read(spark, small_dir)
+    after = ingest.after_ingest(spark, base, os.path.join(out, "one"))
     assert after.courses.count() == base.courses.count() + n_new
     assert after.courses.select("id").distinct().count() == after.courses.count()
     second = ingest.course_ingest(spark, pages, after, os.path.join(out, "two"))
