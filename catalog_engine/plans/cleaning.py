@@ -24,6 +24,7 @@ from catalog_engine.operators.clean import (
 from catalog_engine.session import run_dir
 from catalog_engine.sources.tables import Catalog
 
+
 def read_catalog(spark: SparkSession, folder: str) -> Catalog:
     return Catalog(
         spark.read.parquet(os.path.join(folder, "courses")),
@@ -48,11 +49,14 @@ def working_copy(catalog: Catalog) -> Catalog:
 
 
 def catalog_cleaning(spark: SparkSession, raw: Catalog, out_dir: str) -> tuple[Catalog, DataFrame, DataFrame]:
-    """Working copy, then the cleaning rules; writes ``working/``,
-    ``cleaned/`` and ``change_log/`` under ``out_dir``. Returns the cleaned
-    catalog, the change log and the per-course summary, read back."""
-    work = publish(working_copy(raw), os.path.join(out_dir, "working"))
-    cleaned = clean_catalog(work)
+    """Working copy, then the cleaning rules; writes ``cleaned/`` and
+    ``change_log/`` under ``out_dir``. Returns the cleaned catalog, the
+    change log and the per-course summary, read back.
+
+    The working copy is not written: it is the raw tables with every
+    prerequisite pending, which the cleaning reads directly, so a run writes
+    only its results and not a second copy of the catalog."""
+    cleaned = clean_catalog(working_copy(raw))
     cleaned.change_log.write.parquet(os.path.join(out_dir, "change_log"))
     new = publish(cleaned.catalog, os.path.join(out_dir, "cleaned"))
     log = spark.read.parquet(os.path.join(out_dir, "change_log"))
