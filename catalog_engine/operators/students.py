@@ -65,11 +65,17 @@ def completed_courses(transcripts: DataFrame, failing=rules.FAILING_GRADES) -> D
 def department_enrollment(transcripts: DataFrame) -> DataFrame:
     """Distinct students and distinct records per department and term.
 
-    Exact repeats are removed first, then counts are taken per (dept, term,
-    student) and summed, so the hot department is spread over many
-    students' keys rather than one task.
+    Rows are hash-partitioned once by (dept, term, student). That one
+    shuffle serves both the removal of exact repeats and the per-student
+    counts (both group by a superset of those keys), and it spreads the hot
+    department over many students' keys rather than one task. Only the
+    per-student partials are shuffled again, by (dept, term), for the sums.
     """
-    rows = spread(transcripts, "student_id").withColumn("dept", F.lower(strip_ws("dept"))).distinct()
+    rows = (
+        transcripts.withColumn("dept", F.lower(strip_ws("dept")))
+        .repartition("dept", "term", "student_id")
+        .distinct()
+    )
     per_student = rows.groupBy("dept", "term", "student_id").agg(F.count(F.lit(1)).alias("n"))
     return per_student.groupBy("dept", "term").agg(
         F.count(F.lit(1)).alias("n_students"), F.sum("n").alias("n_records")
