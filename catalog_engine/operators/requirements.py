@@ -425,7 +425,7 @@ def carry_department(leaf_rows: DataFrame) -> DataFrame:
     )
 
 
-# --- contract-level stages on whole texts --------------------------------------------
+# --- single stages applied to whole texts --------------------------------------------
 
 
 def mask_phrases(texts: DataFrame, phrases=rules.MASK_PHRASES, marker=rules.MARKER) -> DataFrame:

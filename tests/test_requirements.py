@@ -58,7 +58,7 @@ def test_carry_department_fills_bare_numbers(spark):
     assert carried == {"1": "physics", "2": "physics", "3": "physics"}
 
 
-def test_expand_ranges_contract_shapes(spark):
+def test_expand_ranges_shapes(spark):
     rows = [(1, "math 1a-1c."), (2, "10-12"), (3, "1c-1a"), (4, "see 61a-61b, or 1a-1c")]
     texts = spark.createDataFrame(rows, "id BIGINT, prereq STRING")
     got = {}
