@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from catalog_engine.operators import extract, load
 from catalog_engine.plans.ingest import code_rows, course_rows, prereq_rows, reject_reason
-from catalog_engine.session import run_dir
+from catalog_engine.session import cut_lineage, run_dir
 from catalog_engine.sources.tables import SCHEMAS, Catalog
 from catalog_engine.streaming.common import commit_batch, read_committed, stream_source_path
 
@@ -45,7 +45,7 @@ def ingest_batch(spark: SparkSession, pages: DataFrame, base: Catalog, out_dir:
     max_code_id = max(load.table_max(base.course_codes, "course_code_id"),
                       load.table_max(so_far.course_codes, "course_code_id"))
 
-    blocks = extract.extracted_blocks(pages).drop("details").withColumn("reason", reject_reason())
+    blocks = cut_lineage(extract.extracted_blocks(pages).drop("details").withColumn("reason", reject_reason()))
     blocks.where(F.col("reason").isNotNull()).select("page_id", "block_pos", "reason").write.parquet(
         os.path.join(stage, "rejects"))
     valid = (
