@@ -63,7 +63,9 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     if args.command == "list":
-        print("\n".join(jobs()))
+        for name, fn in jobs().items():
+            summary = " ".join(line.strip() for line in (fn.__doc__ or "").strip().split("\n\n")[0].splitlines())
+            print(f"{name:28s} {summary}")
         return 0
     spark = _session(args.master)
     if args.command == "refresh":

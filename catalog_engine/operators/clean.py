@@ -321,42 +321,51 @@ def clean_catalog(
 
 
 def run_drop_by_number(spark: SparkSession, folder: str, match: str = "number") -> DataFrame:
+    """Seminar, field-study and independent-study courses, matched on their course numbers."""
     return drop_by_number(read_table(spark, folder, "courses"),
                           read_table(spark, folder, "course_codes"), match=match)
 
 
 def run_drop_by_prefix(spark: SparkSession, folder: str) -> DataFrame:
+    """Honors and summer-session courses: those with a code starting with h or n."""
     return drop_by_prefix(read_table(spark, folder, "courses"),
                           read_table(spark, folder, "course_codes"))
 
 
 def run_assign_division(spark: SparkSession, folder: str) -> DataFrame:
+    """Every course's division, derived from its last code's number where none is stored."""
     return assign_division(read_table(spark, folder, "courses"),
                            read_table(spark, folder, "course_codes"))
 
 
 def run_drop_by_division(spark: SparkSession, folder: str) -> DataFrame:
+    """Courses without a division that have a number of 500 or more."""
     return drop_by_division(read_table(spark, folder, "courses"),
                             read_table(spark, folder, "course_codes"))
 
 
 def run_strip_prefix(spark: SparkSession, folder: str) -> DataFrame:
+    """Code rows with the reading-and-composition prefix r removed."""
     return strip_prefix(read_table(spark, folder, "course_codes"))
 
 
 def run_strip_suffix(spark: SparkSession, folder: str) -> DataFrame:
+    """Code rows with the American-cultures suffix and what follows it cut."""
     return strip_suffix(read_table(spark, folder, "course_codes"))
 
 
 def run_recode_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Level, grading and final of every course after mapping long wordings to short labels."""
     return recode_fields(read_table(spark, folder, "courses"))
 
 
 def run_drop_by_field(spark: SparkSession, folder: str) -> DataFrame:
+    """Courses whose level is marked for deletion (graduate examination preparation)."""
     return drop_by_field(read_table(spark, folder, "courses"))
 
 
 def run_drop_exact_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Code rows left after removing those whose number is exactly a seminar or study number."""
     return drop_exact_codes(read_table(spark, folder, "course_codes"))
 
 
@@ -366,6 +375,7 @@ def run_clean_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Every change the cleaning makes: dropped courses with their first reason and rewritten values."""
     return clean_catalog(Catalog.read(spark, folder)).change_log
 
 

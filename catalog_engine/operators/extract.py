@@ -289,48 +289,60 @@ def _pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_course_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """Course blocks of every stored page, in page order, with their raw code markup."""
     return extracted_blocks(_pages(spark, folder)).select("page_id", "block_pos", "code_raw")
 
 
 def run_course_header(spark: SparkSession, folder: str) -> DataFrame:
+    """Code and title of every course block, read from its heading."""
     return course_header(_pages(spark, folder))
 
 
 def run_course_units(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours text and integer units of every course block."""
     return course_units(_pages(spark, folder))
 
 
 def run_term_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether every course block runs in fall, spring and summer of the school year."""
     return term_flags(_pages(spark, folder))
 
 
 def run_course_description(spark: SparkSession, folder: str) -> DataFrame:
+    """Description text of every course block, taken after its terms line."""
     return course_description(_pages(spark, folder))
 
 
 def run_detail_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled detail values of every course block as label-value pairs."""
     return detail_fields(_pages(spark, folder))
 
 
 def run_prereq_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Prerequisite text of every course block, lower-cased."""
     return prereq_text(_pages(spark, folder))
 
 
 def run_course_level(spark: SparkSession, folder: str) -> DataFrame:
+    """Course level of every block, from its subject and level detail."""
     return course_level(_pages(spark, folder))
 
 
 def run_grading_final(spark: SparkSession, folder: str) -> DataFrame:
+    """Grading and final exam values of every course block."""
     return grading_final(_pages(spark, folder))
 
 
 def run_cross_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every code of every course block: its own code first, then the also-listed codes."""
     return cross_listings(_pages(spark, folder))
 
 
 def run_directory_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Department links of the A-to-Z directory, each with its letter heading."""
     return directory_links(_pages(spark, folder))
 
 
 def run_departments(spark: SparkSession, folder: str) -> DataFrame:
+    """Department long names and short codes read from the directory pages."""
     return departments(_pages(spark, folder))

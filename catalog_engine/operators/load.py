@@ -226,10 +226,13 @@ def upsert_courses(courses: DataFrame, codes: DataFrame, crawled: DataFrame) ->
 
 
 def run_department_aliases(spark: SparkSession, folder: str) -> DataFrame:
+    """Every (short code, informal alias) pair of the department dimension."""
     return department_aliases(read_table(spark, folder, "categories"))
 
 
 def run_append_departments(spark: SparkSession, folder: str) -> DataFrame:
+    """Department dimension after appending the stored departments twice: new short codes only,
+    first seen wins."""
     categories = read_table(spark, folder, "categories")
     empty = spark.createDataFrame([], "short STRING, long_s STRING, alt STRING, ord INT")
     once = append_departments(empty, categories)

@@ -111,14 +111,17 @@ def merged_labs_catalog(catalog: Catalog) -> Catalog:
 
 
 def run_merge_multi_term(spark: SparkSession, folder: str) -> DataFrame:
+    """Multi-term sequences (same department and number, terms a to c) merged into one course."""
     return merge_multi_term(read_table(spark, folder, "courses"), read_table(spark, folder, "course_codes"))
 
 
 def run_merge_labs(spark: SparkSession, folder: str) -> DataFrame:
+    """Lab courses folded into the course with the same code without the l."""
     return merge_labs(read_table(spark, folder, "courses"), read_table(spark, folder, "course_codes"))
 
 
 def run_merge_year_long(spark: SparkSession, folder: str, pattern: str = "year long series") -> DataFrame:
+    """Multi-term sequences merged only where grading or final marks a year-long series."""
     return merge_multi_term(read_table(spark, folder, "courses"), read_table(spark, folder, "course_codes"),
                             pattern=pattern)
 

@@ -491,65 +491,80 @@ def all_leaves(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_pending_prereqs(spark: SparkSession, folder: str) -> DataFrame:
+    """Prerequisite texts still to be reviewed, with their course's home department."""
     return pending_prereqs(read_table(spark, folder, "prereqs"), read_table(spark, folder, "course_codes"))
 
 
 def run_mask_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Prerequisite texts with boilerplate phrases replaced by the marker."""
     return mask_phrases(read_table(spark, folder, "prereqs"))
 
 
 def run_split_sentences(spark: SparkSession, folder: str) -> DataFrame:
+    """Prerequisite texts split into sentences after abbreviations are protected."""
     return split_sentences(read_table(spark, folder, "prereqs"))
 
 
 def run_directional_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Prerequisite texts cut to what precedes an 'is a prerequisite to' phrase, or dropped when negated."""
     return directional_phrases(read_table(spark, folder, "prereqs"))
 
 
 def run_expand_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Members of hyphenated course ranges such as 1a-1c in every prerequisite text."""
     return expand_ranges(read_table(spark, folder, "prereqs"))
 
 
 def run_concurrent_marks(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each prerequisite text allows a requirement to be taken concurrently."""
     return concurrent_marks(read_table(spark, folder, "prereqs"))
 
 
 def run_resolve_departments(spark: SparkSession, folder: str) -> DataFrame:
+    """Department words before course tokens resolved to official short codes."""
     return resolve_department_names(read_table(spark, folder, "categories"))
 
 
 def run_split_clauses(spark: SparkSession, folder: str) -> DataFrame:
+    """Prerequisite sentences split into alternative and required clauses."""
     return clauses(_texts(spark, folder)).select("id", "prereq", "home", "p1", "p2", "p3", "clause")
 
 
 def run_drop_noise_clauses(spark: SparkSession, folder: str) -> DataFrame:
+    """Prerequisite clauses left after removing score and 'neither is required' clauses."""
     return kept_clauses(_texts(spark, folder)).select("id", "prereq", "p1", "p2", "p3", "clause")
 
 
 def run_split_serial_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """Clauses with comma lists split, each list taking the operator of its closing connective."""
     return serial_pieces(kept_clauses(_texts(spark, folder))).select(
         "id", "prereq", "p1", "p2", "p3", "list_op", "p4", "piece")
 
 
 def run_split_connectives(spark: SparkSession, folder: str) -> DataFrame:
+    """Pieces split on and-like, then or-like connectives."""
     return connective_pieces(serial_pieces(kept_clauses(_texts(spark, folder)))).select(
         "id", "prereq", "p1", "p2", "p3", "p4", "p5", "p6", F.col("alt").alias("piece"))
 
 
 def run_split_comma_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """Fragments after the remaining comma lists are split and trimmed."""
     return fragments(_texts(spark, folder)).select("id", "prereq", *PATH[:7], "fragment")
 
 
 def run_course_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """Course token and the two words before it for every requirement fragment."""
     return all_leaves(spark, folder).where(F.col("source") == "mention").select(
         "id", "prereq", *PATH, "fragment", "code2", "dept", "concurrent")
 
 
 def run_prune_requirements(spark: SparkSession, folder: str) -> DataFrame:
+    """Requirement leaves after empty branches are removed and single-child groups collapsed."""
     return all_leaves(spark, folder).select("id", "prereq", *PATH, "list_op", "dept", "code2", "concurrent")
 
 
 def run_flatten_requirements(spark: SparkSession, folder: str) -> DataFrame:
+    """Every parsed requirement in flat AND/OR form."""
     texts = _texts(spark, folder)
     folded = fold_requirements(leaves(texts, read_table(spark, folder, "categories")))
     keyed = texts.select("id", "prereq").withColumn("tkey", F.xxhash64("prereq"))
@@ -559,15 +574,18 @@ def run_flatten_requirements(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_render_requirements(spark: SparkSession, folder: str) -> DataFrame:
+    """Every prerequisite text with its requirement rendered as and[...]/or[...] text."""
     texts = _texts(spark, folder)
     return render_requirements(texts, leaves(texts, read_table(spark, folder, "categories")))
 
 
 def run_prereq_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """Every course leaf of every parsed requirement in order, as edges to the required course."""
     return prereq_edges(all_leaves(spark, folder))
 
 
 def run_carry_department(spark: SparkSession, folder: str) -> DataFrame:
+    """Requirement leaves where a bare number takes the department named earlier in its clause."""
     return carry_department(all_leaves(spark, folder))
 
 

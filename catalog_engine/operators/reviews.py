@@ -56,10 +56,12 @@ def review_cycle(prereqs: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def run_latest_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The current review verdict per course from the verdict log."""
     return latest_verdicts(read_table(spark, folder, "verdicts"))
 
 
 def run_apply_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Prerequisite rows with the review flag cleared where the latest verdict approved the parse."""
     return apply_reviews(read_table(spark, folder, "prereqs"), read_table(spark, folder, "verdicts"))
 
 

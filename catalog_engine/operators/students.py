@@ -195,22 +195,27 @@ def eligibility_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_transcript_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Student course records normalized, with one latest record per student, course and term."""
     return transcript_dedup(read_table(spark, folder, "transcripts"))
 
 
 def run_completed_courses(spark: SparkSession, folder: str) -> DataFrame:
+    """Per student and course, whether it was completed with a passing grade or is in progress."""
     return completed_courses(read_table(spark, folder, "transcripts"))
 
 
 def run_department_enrollment(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct students and distinct records per department and term."""
     return department_enrollment(read_table(spark, folder, "transcripts"))
 
 
 def run_distinct_students_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct students per department and course number, exact for small counts."""
     return distinct_students_approx(read_table(spark, folder, "transcripts"))
 
 
 def run_eligibility(spark: SparkSession, folder: str) -> DataFrame:
+    """For each eligibility request, whether the student meets the course's parsed requirement."""
     t = {name: read_table(spark, folder, name) for name in
          ("eligibility_requests", "transcripts", "prereqs", "course_codes", "categories", "courses")}
     texts = requested_texts(t["eligibility_requests"], t["prereqs"], t["course_codes"])
@@ -220,6 +225,7 @@ def run_eligibility(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_eligibility_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each eligibility request answered with a status, the requirement and the missing courses."""
     return eligibility_report(spark, folder)
 
 

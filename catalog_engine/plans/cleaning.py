@@ -70,11 +70,13 @@ def catalog_cleaning(spark: SparkSession, raw: Catalog, out_dir: str) -> tuple[C
 
 
 def run_catalog_cleaning(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned working catalog written as new tables with its change log; one summary row per kept course."""
     _, _, summary = catalog_cleaning(spark, Catalog.read(spark, folder), run_dir(spark, "catalog-cleaning"))
     return summary
 
 
 def run_working_copy(spark: SparkSession, folder: str) -> DataFrame:
+    """Working tables written from the raw ones with every prerequisite pending; returns the prerequisites."""
     out = run_dir(spark, "working-copy")
     return publish(working_copy(Catalog.read(spark, folder)), out).prereqs
 

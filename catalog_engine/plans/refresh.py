@@ -59,4 +59,5 @@ def catalog_refresh(spark: SparkSession, folder: str, out_dir: str) -> DataFrame
 
 
 def run_catalog_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole batch over a table folder; one row per written table with its row count."""
     return catalog_refresh(spark, folder, run_dir(spark, "catalog-refresh"))

@@ -68,6 +68,7 @@ def conform_catalog(catalog: Catalog) -> tuple[Catalog, DataFrame]:
 
 
 def run_conform_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the catalog tables that break a not-null or length rule, with the failed check."""
     valid, rejects = conform_catalog(Catalog.read(spark, folder))
     out = run_dir(spark, "conform-tables")
     valid.write(os.path.join(out, "valid"))

@@ -76,14 +76,17 @@ def department_pages(
 
 
 def run_page_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The current version of every crawled url."""
     return page_scan(read_table(spark, folder, "catalog_pages")).drop("fetched_at")
 
 
 def run_page_version_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Urls whose re-fetch changed the content."""
     return page_version_diff(read_table(spark, folder, "catalog_pages"))
 
 
 def run_department_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored department pages that the enabled directory letters link to."""
     return department_pages(read_table(spark, folder, "catalog_pages"))
 
 

@@ -95,6 +95,7 @@ def incremental_course_ingest(
 
 
 def run_incremental_course_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """New courses appended from catalog pages read as a stream; one row per appended course."""
     out = run_dir(spark, "course-stream")
     return incremental_course_ingest(
         spark, stream_source_path(spark, folder, "catalog_pages"), Catalog.read(spark, folder),

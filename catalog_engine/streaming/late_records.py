@@ -91,6 +91,7 @@ def late_records_stream(
 
 
 def run_late_records_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-term record and late-record counts maintained over transcripts read as a stream."""
     out = run_dir(spark, "late-records")
     return late_records_stream(
         spark, stream_source_path(spark, folder, "transcripts"), os.path.join(out, "state"), os.path.join(out, "checkpoint")
