@@ -482,6 +482,36 @@ def resolve_department_names(categories: DataFrame, home: str = "math") -> DataF
 # --- jobs over a table folder ------------------------------------------------------
 
 
+def department_words(texts: DataFrame, categories: DataFrame, **kw) -> DataFrame:
+    """Every course leaf with the words before its token (``w2``, ``w1``)
+    and the department they resolved to (``named_dept``, NULL when no
+    department name matched and the home department was used)."""
+    keyed = texts.withColumn("tkey", F.xxhash64("prereq"))
+    return resolve_departments(leaf_candidates(fragments(keyed, **kw)), department_names(categories))
+
+
+def unresolved_department_words(texts: DataFrame, categories: DataFrame) -> DataFrame:
+    """Words directly before a course token that match no department name,
+    short code or alias, with how often they occur: candidates for new
+    aliases, since every such leaf fell back to its home department.
+
+    One row per word: ``word``, ``n_leaves``, ``n_courses`` (distinct
+    courses whose text uses it) and ``example`` (the smallest two-word
+    phrase it ended). Numbers and punctuation are not words."""
+    word = strip_ws(F.col("w1"))
+    unmatched = (
+        department_words(texts, categories)
+        .where(F.col("named_dept").isNull())
+        .select("id", word.alias("word"), "w2")
+        .where(F.col("word").rlike("^[a-z][a-z&.'-]*$"))
+    )
+    return unmatched.groupBy("word").agg(
+        F.count(F.lit(1)).alias("n_leaves"),
+        F.count_distinct("id").alias("n_courses"),
+        F.min("w2").alias("example"),
+    )
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return texts_with_home(read_table(spark, folder, "prereqs"), read_table(spark, folder, "course_codes"))
 
@@ -525,6 +555,11 @@ def run_resolve_departments(spark: SparkSession, folder: str) -> DataFrame:
     return resolve_department_names(read_table(spark, folder, "categories"))
 
 
+def run_unresolved_department_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Words before course tokens that match no department, with counts, for growing the alias table."""
+    return unresolved_department_words(_texts(spark, folder), read_table(spark, folder, "categories"))
+
+
 def run_split_clauses(spark: SparkSession, folder: str) -> DataFrame:
     """Prerequisite sentences split into alternative and required clauses."""
     return clauses(_texts(spark, folder)).select("id", "prereq", "home", "p1", "p2", "p3", "clause")

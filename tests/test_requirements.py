@@ -72,3 +72,17 @@ def test_resolution_prefers_two_words(spark):
     resolved = {(r.two, r.one): r.short for r in R.resolve_department_names(categories).collect()}
     assert resolved[("integrative biology", "biology")] == "integbi"
     assert resolved[("cs", "cs")] == "compsci"
+
+
+def test_unresolved_words_are_counted_per_word(spark):
+    categories = spark.createDataFrame(DEPARTMENTS, "ord INT, long_s STRING, short STRING, alt STRING")
+    # Made-up prerequisite texts: "astro" and "calculus" name no department.
+    prereqs = spark.createDataFrame(
+        [(1, "astro 7a and physics 7b", True), (2, "calculus 1a; astro 10", True), (3, "53 or 54", True),
+         (4, "calculus 1b", True)],
+        "id BIGINT, prereq STRING, flag BOOLEAN")
+    codes = spark.createDataFrame([(10 * i, i, f"math {i}", "math", str(i)) for i in range(1, 5)],
+                                  "course_code_id BIGINT, id BIGINT, full_code STRING, code1 STRING, code2 STRING")
+    got = {r.word: (r.n_leaves, r.n_courses) for r in
+           R.unresolved_department_words(R.texts_with_home(prereqs, codes), categories).collect()}
+    assert got == {"astro": (2, 2), "calculus": (2, 2)}
