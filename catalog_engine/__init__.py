@@ -9,7 +9,9 @@ tables loaded from earlier crawls into clean, queryable DataFrames:
   prerequisite parsing, reports, merges, student records, reviews, graphs);
 * ``plans``     -- multi-step batch jobs that write tables (ingest, cleaning,
   parsing, the full refresh);
-* ``streaming`` -- Structured Streaming versions of the incremental jobs.
+* ``streaming`` -- Structured Streaming versions of the incremental jobs;
+* ``cli``       -- ``python -m catalog_engine``: list the jobs, run one, or run the
+  whole batch.
 
 Every job is built from Spark's own column functions so that Catalyst can push
 filters into the Parquet scan, prune columns and keep the work in generated code.
