@@ -14,12 +14,17 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def build_session(
     master: str = "local[*]",
     app_name: str = "catalog-engine",
-    shuffle_partitions: int = 8,
+    shuffle_partitions: int | None = None,
     extra: dict | None = None,
     driver_memory: str = "12g",
 ) -> SparkSession:
     """Return a session tuned for the catalog jobs.
 
+    ``shuffle_partitions`` is left to the cluster's setting unless given:
+    adaptive execution merges small shuffle partitions but never adds more,
+    so the configured count must suit the largest input (tests and a laptop
+    pass a small number).
+
     AQE stays on so that shuffle partitions are coalesced for small inputs and
     skewed join partitions are split for large ones. Coalescing may go down
     to 128 KiB partitions: prerequisite texts and catalog blocks are small in
@@ -35,7 +40,6 @@ def build_session(
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", driver_memory)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -47,6 +51,8 @@ def build_session(
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.serializer", "org.apache.spark.serializer.KryoSerializer")
     )
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
