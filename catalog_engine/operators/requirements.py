@@ -512,6 +512,20 @@ def unresolved_department_words(texts: DataFrame, categories: DataFrame) -> Data
     )
 
 
+def parse_coverage(texts: DataFrame, leaf_rows: DataFrame) -> DataFrame:
+    """Per home department: ``n_texts`` (distinct texts), ``n_parsed``
+    (texts whose parse names at least one course) and ``share_parsed``.
+    Departments with a low share are where the rules miss most, so their
+    texts come first in review. Both counts are sums of per-text flags,
+    so a department with most of the texts is aggregated map-side."""
+    parsed = leaf_rows.select("id", "prereq").distinct().withColumn("parsed", F.lit(1))
+    per_text = texts.select("id", "prereq", "home").distinct().join(parsed, ["id", "prereq"], "left")
+    return per_text.groupBy("home").agg(
+        F.count(F.lit(1)).alias("n_texts"),
+        F.coalesce(F.sum("parsed"), F.lit(0)).alias("n_parsed"),
+    ).withColumn("share_parsed", F.round(F.col("n_parsed") / F.col("n_texts"), 4))
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return texts_with_home(read_table(spark, folder, "prereqs"), read_table(spark, folder, "course_codes"))
 
@@ -560,6 +574,12 @@ def run_unresolved_department_words(spark: SparkSession, folder: str) -> DataFra
     return unresolved_department_words(_texts(spark, folder), read_table(spark, folder, "categories"))
 
 
+def run_parse_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of pending prerequisite texts per home department whose parse names a course."""
+    texts = pending_prereqs(read_table(spark, folder, "prereqs"), read_table(spark, folder, "course_codes"))
+    return parse_coverage(texts, leaves(texts, read_table(spark, folder, "categories")))
+
+
 def run_split_clauses(spark: SparkSession, folder: str) -> DataFrame:
     """Prerequisite sentences split into alternative and required clauses."""
     return clauses(_texts(spark, folder)).select("id", "prereq", "home", "p1", "p2", "p3", "clause")

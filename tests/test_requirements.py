@@ -86,3 +86,20 @@ def test_unresolved_words_are_counted_per_word(spark):
     got = {r.word: (r.n_leaves, r.n_courses) for r in
            R.unresolved_department_words(R.texts_with_home(prereqs, codes), categories).collect()}
     assert got == {"astro": (2, 2), "calculus": (2, 2)}
+
+
+def test_parse_coverage_counts_texts_with_a_course(spark):
+    categories = spark.createDataFrame(DEPARTMENTS, "ord INT, long_s STRING, short STRING, alt STRING")
+    # Made-up prerequisite texts: two name a course, two name none.
+    prereqs = spark.createDataFrame(
+        [(1, "53 and 54", True), (1, "53 and 54", True), (2, "consent of instructor", True),
+         (3, "physics 7a", True), (4, "none", True)],
+        "id BIGINT, prereq STRING, flag BOOLEAN")
+    codes = spark.createDataFrame(
+        [(10, 1, "math 1", "math", "1"), (20, 2, "math 2", "math", "2"),
+         (30, 3, "physics 3", "physics", "3"), (40, 4, "physics 4", "physics", "4")],
+        "course_code_id BIGINT, id BIGINT, full_code STRING, code1 STRING, code2 STRING")
+    texts = R.pending_prereqs(prereqs, codes)
+    got = {r.home: (r.n_texts, r.n_parsed, r.share_parsed)
+           for r in R.parse_coverage(texts, R.leaves(texts, categories)).collect()}
+    assert got == {"math": (2, 1, 0.5), "physics": (2, 1, 0.5)}
