@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalog_engine import rules
+from catalog_engine.functions.html import start_tag, without_comments_and_scripts
 from catalog_engine.operators.extract import directory_links
 from catalog_engine.sources.tables import read_table
 
@@ -38,6 +39,31 @@ def page_scan(pages: DataFrame) -> DataFrame:
     )
 
 
+def stale_pages(pages: DataFrame) -> DataFrame:
+    """Urls whose latest fetch has no course blocks (failed, empty or
+    without catalog markup) although an earlier fetch had them: pages to
+    crawl again before their courses are ingested from an older version.
+
+    One row per such url: ``url``, ``latest_page_id``, ``latest_fetched_at``
+    and the last fetch with blocks (``good_page_id``, ``good_fetched_at``).
+    One grouping by url; the markup test runs once per fetch."""
+    version = F.struct("fetched_at", "page_id")
+    has_blocks = F.coalesce(
+        without_comments_and_scripts(F.col("html")).rlike(start_tag("div", "courseblock")), F.lit(False)
+    )
+    per_url = pages.select("url", "page_id", "fetched_at", has_blocks.alias("has_blocks")).groupBy("url").agg(
+        F.max_by(F.struct(version.alias("v"), F.col("has_blocks").alias("ok")), version).alias("latest"),
+        F.max(F.when(F.col("has_blocks"), version)).alias("good"),
+    )
+    return per_url.where(~F.col("latest.ok") & F.col("good").isNotNull()).select(
+        "url",
+        F.col("latest.v.page_id").alias("latest_page_id"),
+        F.col("latest.v.fetched_at").alias("latest_fetched_at"),
+        F.col("good.page_id").alias("good_page_id"),
+        F.col("good.fetched_at").alias("good_fetched_at"),
+    )
+
+
 def page_version_diff(pages: DataFrame) -> DataFrame:
     """Urls whose re-fetch changed the content. Versions are compared by a
     SHA-256 digest of the markup, so page bodies are never shuffled."""
@@ -80,6 +106,11 @@ def run_page_scan(spark: SparkSession, folder: str) -> DataFrame:
     return page_scan(read_table(spark, folder, "catalog_pages")).drop("fetched_at")
 
 
+def run_stale_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Urls whose latest fetch lost the course blocks an earlier fetch had, for re-crawl."""
+    return stale_pages(read_table(spark, folder, "catalog_pages"))
+
+
 def run_page_version_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Urls whose re-fetch changed the content."""
     return page_version_diff(read_table(spark, folder, "catalog_pages"))
