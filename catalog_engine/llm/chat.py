@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 #: Fields of a part: what it is, its text, where its file is, and the size its tokens depend on.
 PART = "struct<type:string,text:string,uri:string,width:int,height:int,seconds:double,pages:int>"
 PATCH_PIXELS, TOKENS_PER_SECOND, TOKENS_PER_PAGE = 28, 25, 600
-_TURN = re.compile(r"### ((?:[^\\:]|\\.)*): ((?:[^\\]|\\.)*)</turn>\n", re.DOTALL)
+_TURN = re.compile(r"### ((?:[^\\:]++|\\.)*+): ((?:[^\\<]++|\\.|<(?!/turn>))*+)</turn>\n", re.DOTALL)
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 
 

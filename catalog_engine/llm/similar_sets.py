@@ -67,12 +67,12 @@ def _bands(size: int, t: Fraction) -> list[int]:
 
 
 def signatures(shingles: np.ndarray, t: Fraction = SIMILARITY) -> list[np.ndarray]:
-    """Signatures of a set, one array for each of its bands."""
+    """Signatures of a set, one array for each of its bands; their last six bits are the band."""
     size, out = len(shingles), []
-    largest = int(size / t)
-    apart = int((size + largest) * (1 - t) / (1 + t))
     mixed = mix(shingles ^ _STEP)
     for band in _bands(size, t):
+        largest = min(int(size / t), (1 << band) - 1)
+        apart = int((size + largest) * (1 - t) / (1 + t))
         parts = int((1 << band) / 2.4) + 8
         part = (shingles % np.uint64(parts)).astype(np.int64)
         count = np.bincount(part, minlength=parts)
@@ -83,8 +83,8 @@ def signatures(shingles: np.ndarray, t: Fraction = SIMILARITY) -> list[np.ndarra
         if len(found) > apart + 1:
             found = found[np.lexsort((found, -count[held]))[: apart + 1]]
         elif len(found) < apart + 1:
-            found = np.append(found, np.uint64(band))  # agreement may be on empty parts alone
-        out.append(found)
+            found = np.append(found, np.uint64(0))  # agreement may be on empty parts alone
+        out.append(found >> np.uint64(6) << np.uint64(6) | np.uint64(band))
     return out
 
 
@@ -99,18 +99,16 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     seen: set[int] = set()  # a set is signed once in a task, however many copies it has there
     for batch in batches:
-        found, keys, tops, counts = [], [], [], []
+        found, keys, counts = [], [], []
         for shingles in shingle_sets(batch.column(0)):
             if len(shingles) and (key := set_key(shingles)) not in seen:
                 seen.add(key)
-                for band, part in zip(_bands(len(shingles), SIMILARITY), signatures(shingles)):
-                    found.append(part)
-                    keys.append(key)
-                    tops.append(band)
-                    counts.append(len(part))
-        columns = [np.concatenate(found or [np.zeros(0, np.uint64)]).view(np.int64), np.repeat(np.array(keys, np.int64), counts),
-                   np.repeat(np.array(tops, np.int32), counts)]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["signature", "set_key", "band"])
+                part = np.concatenate(signatures(shingles))
+                found.append(part)
+                keys.append(key)
+                counts.append(len(part))
+        columns = [np.concatenate(found or [np.zeros(0, np.uint64)]).view(np.int64), np.repeat(np.array(keys, np.int64), np.array(counts, np.int64))]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["signature", "set_key"])
 
 
 def _tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,13 +117,13 @@ def _tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if not len(batch):
             continue
-        signature, key, band = (c.to_numpy() for c in batch.columns)
+        signature, key = (c.to_numpy() for c in batch.columns)
         new = np.concatenate(([signature[0] != last], signature[1:] != signature[:-1]))
         group = np.cumsum(new)
         roots = np.concatenate(([root if root is not None else 0], key[new]))[group]
         last, root = signature[-1], roots[-1]
         tied = np.flatnonzero(roots != key)
-        pairs = np.unique(np.rec.fromarrays([roots[tied], key[tied], band[tied]], names="r,k,b"))
+        pairs = np.unique(np.rec.fromarrays([roots[tied], key[tied], (signature[tied] & 63).astype(np.int32)], names="r,k,b"))
         yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(pairs[n])) for n in "rkb"], names=["root", "set_key", "band"])
 
 
@@ -189,7 +187,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     texts = documents.select("doc_id", "text")
     described = stored(texts.mapInArrow(_describe, "doc_id long, n_shingles long, set_key long"))
     sets = described.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
-    signed = texts.select("text").mapInArrow(_sign, "signature long, set_key long, band int")
+    signed = texts.select("text").mapInArrow(_sign, "signature long, set_key long")
     sorted_rows = signed.repartition("signature").sortWithinPartitions("signature", "set_key")
     stars = stored(sorted_rows.mapInArrow(_tie, "root long, set_key long, band int").groupBy("root", "set_key").agg(F.max("band").alias("band")))
 
