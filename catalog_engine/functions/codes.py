@@ -26,7 +26,7 @@ def course_number(code2: Column | str) -> Column:
     """Integer course number: leading and trailing letters removed, rest read
     as an integer; NULL when the rest is not an integer."""
     core = F.regexp_replace(col_of(code2), r"^[a-z]+|[a-z]+$", "")
-    return F.when(core.rlike(r"^[0-9]{1,9}$"), core.cast("int"))
+    return F.when(core.rlike("^[0-9]+$"), core.try_cast("int"))
 
 
 def join_code(code1: Column | str, code2: Column | str) -> Column:

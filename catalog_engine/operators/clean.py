@@ -10,6 +10,7 @@ the code table once and shuffles it once, whatever the number of rules.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,12 +23,11 @@ from catalog_engine.functions.codes import (
     join_code,
     strip_one_prefix,
 )
+from catalog_engine.session import run_dir
 from catalog_engine.sources.tables import Catalog, read_table
 
 RULE_ORDER = ["number", "prefix", "division_drop", "field_drop"]
 
-CHANGE_LOG_SCHEMA = "id BIGINT, rule STRING, key BIGINT, before STRING, after STRING"
-
 
 def number_pattern(numbers: list[str] = rules.DROP_NUMBERS, match: str = "number") -> str:
     """Regex selecting seminar and study codes.
@@ -224,6 +224,7 @@ def clean_catalog(
     strip_prefixes: list[str] = rules.STRIP_PREFIXES,
     strip_suffixes: list[str] = rules.STRIP_SUFFIXES,
     recodes=rules.FIELD_RECODES,
+    drop_on_assigned: bool = False,
 ) -> Cleaned:
     """Run all cleaning rules in order.
 
@@ -234,26 +235,30 @@ def clean_catalog(
     a suffix after the digits is cut, and the fields are recoded. Code and
     prerequisite rows of dropped courses, and orphan rows whose course does
     not exist, are removed; prerequisites are marked for review.
+
+    With ``drop_on_assigned`` the third drop looks at the division after it was derived, so a
+    course whose last code gives it one is kept.
     """
     courses, codes, prereqs = catalog.courses, catalog.course_codes, catalog.prereqs
     facts = code_facts(codes, numbers, match, drop_prefixes)
     c = courses.join(facts, "id", "left")
 
+    derived = division_of(course_number(F.col("last_code2")), divisions)
+    assigned = F.coalesce(F.col("division"), derived)
     reason = (
         F.when(F.col("number_code").isNotNull(), "number")
         .when(F.col("prefix_code").isNotNull(), "prefix")
         .when(
-            F.col("division").isNull() & (F.col("max_number") >= division_drop_from),
+            (assigned if drop_on_assigned else F.col("division")).isNull() & (F.col("max_number") >= division_drop_from),
             "division_drop",
         )
         .when(field_drop_condition(recodes), "field_drop")
     )
-    derived = division_of(course_number(F.col("last_code2")), divisions)
     judged = c.select(
         "id",
         reason.alias("drop_rule"),
         F.col("division").alias("division_before"),
-        F.coalesce(F.col("division"), derived).alias("division"),
+        assigned.alias("division"),
         *[F.col(n).alias(f"{n}_before") for n in ("level", "grading", "final")],
         *[recode(F.col(n), recodes.get(n, {})).alias(n) for n in ("level", "grading", "final")],
         F.coalesce(F.col("n_codes"), F.lit(0)).cast("int").alias("n_codes"),
@@ -370,8 +375,11 @@ def run_drop_exact_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_clean_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """The cleaned code table."""
-    return clean_catalog(Catalog.read(spark, folder)).catalog.course_codes
+    """The cleaned code table. The cleaned courses and prerequisites and the change log are written beside it."""
+    cleaned, out = clean_catalog(Catalog.read(spark, folder)), run_dir(spark, "clean-catalog")
+    cleaned.catalog.write(out)
+    cleaned.change_log.write.parquet(os.path.join(out, "change_log"))
+    return spark.read.parquet(os.path.join(out, "course_codes"))
 
 
 def run_change_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -479,6 +487,10 @@ WHERE NOT coalesce(f.by_number, false)
   AND c.level IS DISTINCT FROM 'graduate examination preparation'
 """
 
+# The same with the division derived first; ``div`` holds each course's id and division.
+KEPT_ON_ASSIGNED_SQL = KEPT_COURSES_SQL.replace("LEFT JOIN facts", "JOIN div USING (id) LEFT JOIN facts").replace(
+    "c.division IS NULL", "div.division IS NULL")
+
 CLEAN_CATALOG_SQL = f"""
 WITH kept AS ({KEPT_COURSES_SQL}), rw AS (
   SELECT course_code_id, id, code1,

@@ -28,7 +28,6 @@ from catalog_engine.functions.html import (
     text_of,
     without_comments_and_scripts,
 )
-from catalog_engine.functions.sizing import spread
 from catalog_engine.sources.tables import read_table
 
 BLOCK_START = start_tag("div", "courseblock")
@@ -59,8 +58,7 @@ def course_blocks(pages: DataFrame) -> DataFrame:
     keep = [c for c in pages.columns if c != "html"]
     pieces = F.split(without_comments_and_scripts("html"), BLOCK_START, -1)
     return (
-        spread(pages, "page_id" if "page_id" in pages.columns else "url")
-        .select(*keep, F.posexplode(pieces).alias("block_pos", "block"))
+        pages.select(*keep, F.posexplode(pieces).alias("block_pos", "block"))
         .where(F.col("block_pos") > 0)
         .withColumn("block_pos", F.col("block_pos").cast("int"))
     )
@@ -82,7 +80,7 @@ def _details(block: Column) -> Column:
             labelled,
             lambda p: F.struct(
                 text_of(F.regexp_extract(p, STRONG_FIRST, 1)).alias("label"),
-                strip_ws(F.substring(text_of(F.regexp_extract(p, STRONG_FIRST, 2)), 2, 1 << 20)).alias("value"),
+                strip_ws(F.substr(text_of(F.regexp_extract(p, STRONG_FIRST, 2)), F.lit(2))).alias("value"),
             ),
         )
 
@@ -125,7 +123,7 @@ def block_fields(blocks: DataFrame, year: int = rules.SCHOOL_YEAR) -> DataFrame:
     gf = rstrip_ws(F.lower(_last_value(d, GRADING_FINAL_LABEL)))
     final_only = (F.regexp_count(gf, F.lit(r"\.")) == 1) | gf.contains("e.g.")
     after_first = strip_ws(
-        F.when(F.instr(gf, ".") > 0, F.substring(gf, F.instr(gf, ".") + 1, 1 << 20))
+        F.when(F.instr(gf, ".") > 0, F.substr(gf, F.instr(gf, ".") + 1))
     )
     split_final = F.regexp_replace(after_first, r"\.$", "")
     grading_alone = F.regexp_replace(rstrip_ws(F.lower(_last_value(d, GRADING_LABEL))), r"\.$", "")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from catalog_engine.session import run_dir
 from catalog_engine.sources.tables import Catalog, read_table
 
 MULTI_TERM = r"^[a-z]*[0-9]+[abc]$"
@@ -67,8 +68,11 @@ def multi_term_remap(courses: DataFrame, codes: DataFrame, pattern: str | None =
 
 
 def merged_multi_term_catalog(catalog: Catalog, pattern: str | None = None) -> Catalog:
-    """The catalog after merging sequences: child rows moved to survivors."""
-    return remap_children(catalog, multi_term_remap(catalog.courses, catalog.course_codes, pattern))
+    """The catalog after merging sequences: child rows moved to the survivors, which have the
+    summed units and combined terms."""
+    merged = merge_multi_term(catalog.courses, catalog.course_codes, pattern).drop("title", "stem", "n_members")
+    new = remap_children(catalog, multi_term_remap(catalog.courses, catalog.course_codes, pattern))
+    return Catalog(with_values(new.courses, merged), new.course_codes, new.prereqs)
 
 
 def merge_labs(courses: DataFrame, codes: DataFrame) -> DataFrame:
@@ -80,16 +84,11 @@ def merge_labs(courses: DataFrame, codes: DataFrame) -> DataFrame:
         F.col("units").alias("lab_units"),
         F.regexp_replace("full_code", "l$", "").alias("base_code"),
     )
-    bases = own.select(F.col("id").alias("base_id"), F.col("units").alias("base_units"),
-                       F.col("full_code").alias("base_code"))
-    return (
-        labs.join(bases, "base_code")
-        .where(F.col("base_id") != F.col("lab_id"))
-        .groupBy("lab_id")
-        .agg(F.min_by(F.struct("base_id", "base_units", "lab_units"), "base_id").alias("b"))
-        .select("lab_id", F.col("b.base_id").alias("base_id"),
-                (F.col("b.base_units") + F.col("b.lab_units")).cast("long").alias("units"))
-    )
+    # One base per code, so that labs and courses of a much-used code are never paired.
+    bases = own.groupBy(F.col("full_code").alias("base_code")).agg(
+        F.min("id").alias("base_id"), F.min_by("units", "id").alias("base_units"))
+    return labs.join(bases, "base_code").select(
+        "lab_id", "base_id", (F.col("base_units") + F.col("lab_units")).cast("long").alias("units"))
 
 
 def remap_children(catalog: Catalog, remap: DataFrame) -> Catalog:
@@ -104,19 +103,34 @@ def remap_children(catalog: Catalog, remap: DataFrame) -> Catalog:
 
 
 def merged_labs_catalog(catalog: Catalog) -> Catalog:
-    """The catalog after folding labs: child rows moved to the base course."""
-    remap = merge_labs(catalog.courses, catalog.course_codes).select(
-        F.col("lab_id").alias("old_id"), F.col("base_id").alias("new_id"))
-    return remap_children(catalog, remap)
+    """The catalog after folding labs: child rows moved to the base course, which has its labs' units too."""
+    labs = merge_labs(catalog.courses, catalog.course_codes)
+    new = remap_children(catalog, labs.select(F.col("lab_id").alias("old_id"), F.col("base_id").alias("new_id")))
+    own = catalog.courses.select("id", F.col("units").alias("own"))
+    added = labs.join(own.withColumnRenamed("id", "base_id"), "base_id").groupBy(F.col("base_id").alias("id")).agg(
+        (F.sum(F.col("units") - F.col("own")) + F.first("own")).alias("units"))
+    return Catalog(with_values(new.courses, added), new.course_codes, new.prereqs)
+
+
+def with_values(courses: DataFrame, new: DataFrame) -> DataFrame:
+    """``courses`` with the columns of ``new`` in place of their own where ``new`` has the id."""
+    fresh = new.select("id", *(F.col(c).alias(f"new_{c}") for c in new.columns if c != "id"))
+    kinds = dict(courses.dtypes)
+    return courses.join(fresh, "id", "left").select(*(
+        F.coalesce(F.col(f"new_{c}").cast(kinds[c]), F.col(c)).alias(c) if c in new.columns and c != "id" else F.col(c)
+        for c in courses.columns))
 
 
 def run_merge_multi_term(spark: SparkSession, folder: str) -> DataFrame:
-    """Multi-term sequences (same department and number, terms a to c) merged into one course."""
+    """Multi-term sequences (same department and number, terms a to c) merged into one course.
+    The merged catalog is written too."""
+    merged_multi_term_catalog(Catalog.read(spark, folder)).write(run_dir(spark, "merged-terms"))
     return merge_multi_term(read_table(spark, folder, "courses"), read_table(spark, folder, "course_codes"))
 
 
 def run_merge_labs(spark: SparkSession, folder: str) -> DataFrame:
-    """Lab courses folded into the course with the same code without the l."""
+    """Lab courses folded into the course with the same code without the l. The merged catalog is written too."""
+    merged_labs_catalog(Catalog.read(spark, folder)).write(run_dir(spark, "merged-labs"))
     return merge_labs(read_table(spark, folder, "courses"), read_table(spark, folder, "course_codes"))
 
 

@@ -40,7 +40,6 @@ from pyspark.sql import functions as F
 
 from catalog_engine import rules
 from catalog_engine.functions.codes import cut_suffix, join_code, strip_one_prefix, strip_ws
-from catalog_engine.functions.sizing import broadcast_if_small
 from catalog_engine.session import run_dir
 from catalog_engine.sources.tables import read_table
 
@@ -112,10 +111,9 @@ def resolve_departments(pairs: DataFrame, names: DataFrame) -> DataFrame:
     """Add ``dept`` to rows with ``w2`` (two words before a course), ``w1``
     (the word before it) and ``home``: the short code named by ``w2``, else
     by ``w1``, else the home department. ``names`` is the department table of
-    ``department_names``; its size is checked before it is broadcast."""
-    small = broadcast_if_small(names)
-    by_two = small.select(F.col("name").alias("w2"), F.col("short").alias("dept2"))
-    by_one = small.select(F.col("name").alias("w1"), F.col("short").alias("dept1"))
+    ``department_names``."""
+    by_two = names.select(F.col("name").alias("w2"), F.col("short").alias("dept2"))
+    by_one = names.select(F.col("name").alias("w1"), F.col("short").alias("dept1"))
     return (
         pairs.join(by_two, "w2", "left")
         .join(by_one, "w1", "left")
@@ -490,6 +488,10 @@ def department_words(texts: DataFrame, categories: DataFrame, **kw) -> DataFrame
     return resolve_departments(leaf_candidates(fragments(keyed, **kw)), department_names(categories))
 
 
+#: Words that join courses and so never name a department.
+CONNECTIVES = ["and", "or", "plus", "either", "both", "with"]
+
+
 def unresolved_department_words(texts: DataFrame, categories: DataFrame) -> DataFrame:
     """Words directly before a course token that match no department name,
     short code or alias, with how often they occur: candidates for new
@@ -497,13 +499,13 @@ def unresolved_department_words(texts: DataFrame, categories: DataFrame) -> Data
 
     One row per word: ``word``, ``n_leaves``, ``n_courses`` (distinct
     courses whose text uses it) and ``example`` (the smallest two-word
-    phrase it ended). Numbers and punctuation are not words."""
+    phrase it ended). Numbers, punctuation and connectives are not words."""
     word = strip_ws(F.col("w1"))
     unmatched = (
         department_words(texts, categories)
         .where(F.col("named_dept").isNull())
         .select("id", word.alias("word"), "w2")
-        .where(F.col("word").rlike("^[a-z][a-z&.'-]*$"))
+        .where(F.col("word").rlike("^[a-z][a-z&.'-]*$") & ~F.col("word").isin(CONNECTIVES))
     )
     return unmatched.groupBy("word").agg(
         F.count(F.lit(1)).alias("n_leaves"),
@@ -609,8 +611,8 @@ def run_split_comma_lists(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_course_mentions(spark: SparkSession, folder: str) -> DataFrame:
     """Course token and the two words before it for every requirement fragment."""
-    return all_leaves(spark, folder).where(F.col("source") == "mention").select(
-        "id", "prereq", *PATH, "fragment", "code2", "dept", "concurrent")
+    return department_words(_texts(spark, folder), read_table(spark, folder, "categories")).where(
+        F.col("source") == "mention").select("id", "prereq", *PATH, "fragment", "w2", "w1", "code2", "dept")
 
 
 def run_prune_requirements(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 
 from catalog_engine.operators.clean import (
     ASSIGN_DIVISION_SQL,
-    CLEAN_CATALOG_SQL,
-    KEPT_COURSES_SQL,
+    KEPT_ON_ASSIGNED_SQL,
     RECODE_FIELDS_SQL,
     cascade_delete,
     clean_catalog,
 )
 from catalog_engine.session import run_dir
+from catalog_engine.sources import storage
 from catalog_engine.sources.tables import Catalog
 
 
@@ -49,17 +49,19 @@ def working_copy(catalog: Catalog) -> Catalog:
 
 
 def catalog_cleaning(spark: SparkSession, raw: Catalog, out_dir: str) -> tuple[Catalog, DataFrame, DataFrame]:
-    """Working copy, then the cleaning rules; writes ``cleaned/`` and
-    ``change_log/`` under ``out_dir``. Returns the cleaned catalog, the
+    """Working copy, then the cleaning rules. All tables and the change log are written to a
+    staging folder, which becomes ``cleaned/`` under ``out_dir`` with one rename. Returns the cleaned catalog, the
     change log and the per-course summary, read back.
 
     The working copy is not written: it is the raw tables with every
     prerequisite pending, which the cleaning reads directly, so a run writes
     only its results and not a second copy of the catalog."""
-    cleaned = clean_catalog(working_copy(raw))
-    cleaned.change_log.write.parquet(os.path.join(out_dir, "change_log"))
-    new = publish(cleaned.catalog, os.path.join(out_dir, "cleaned"))
-    log = spark.read.parquet(os.path.join(out_dir, "change_log"))
+    cleaned = clean_catalog(working_copy(raw), drop_on_assigned=True)
+    staged, final = os.path.join(out_dir, "_staging"), os.path.join(out_dir, "cleaned")
+    cleaned.catalog.write(staged)
+    cleaned.change_log.write.parquet(os.path.join(staged, "change_log"))
+    storage.publish(spark, staged, final)
+    new, log = read_catalog(spark, final), spark.read.parquet(os.path.join(final, "change_log"))
     summary = (
         new.courses.select("id", "division", "level", "grading", "final")
         .join(new.course_codes.groupBy("id").agg(F.count(F.lit(1)).cast("int").alias("n_codes")), "id", "left")
@@ -109,10 +111,10 @@ SELECT 'prereqs', count(*) FROM prereqs WHERE id NOT IN (SELECT id FROM ids)
 WORKING_COPY_SQL = "SELECT id, prereq, true AS flag FROM prereqs"
 
 CATALOG_CLEANING_SQL = f"""
-WITH kept AS ({KEPT_COURSES_SQL}),
-div AS ({ASSIGN_DIVISION_SQL}),
+WITH div AS ({ASSIGN_DIVISION_SQL}),
+kept AS ({KEPT_ON_ASSIGNED_SQL}),
 rec AS ({RECODE_FIELDS_SQL}),
-codes AS ({CLEAN_CATALOG_SQL}),
+codes AS (SELECT id FROM course_codes),
 n AS (SELECT id, count(*)::INTEGER AS n_codes FROM codes GROUP BY id)
 SELECT k.id, div.division, rec.level, rec.grading, rec.final, coalesce(n.n_codes, 0)::INTEGER AS n_codes
 FROM kept k JOIN div USING (id) JOIN rec USING (id) LEFT JOIN n USING (id)

@@ -16,16 +16,6 @@ ROOT_URL = "http://catalog.univ-example.edu"
 # School year Y: a course runs in fall Y, spring Y+1 and summer Y+1.
 SCHOOL_YEAR = 2021
 
-# Official short code -> informal alias used when a department is first added.
-DEFAULT_ALIASES = {
-    "biology": "bio",
-    "bio eng": "bioe",
-    "compsci": "cs",
-    "mec eng": "me",
-    "el eng": "ee",
-    "civ eng": "ce",
-}
-
 # Seminar, field-study and independent-study numbers whose courses are dropped.
 DROP_NUMBERS = ["24", "39", "84", "97", "98", "99", "197", "198", "199"]
 

@@ -10,9 +10,10 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from catalog_engine.session import run_dir
-from catalog_engine.sources.tables import Catalog
+from catalog_engine.sources.tables import SCHEMAS, Catalog
 
 # Per table: the key column, columns that must be present, text length limits
 # (characters) and boolean defaults.
@@ -49,9 +50,12 @@ def failed_check(rule: dict) -> Column:
 
 
 def conform(df: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
-    """(valid rows with defaults applied, rejected rows with reasons)."""
+    """(valid rows with declared types and defaults, rejected rows with reasons). A value that
+    does not fit its declared type counts as missing."""
     rule = RULES[name]
-    judged = df.withColumn("_reason", failed_check(rule))
+    declared = StructType.fromDDL(SCHEMAS[name])
+    typed = df.select(*(F.col(f.name).try_cast(f.dataType).alias(f.name) for f in declared))
+    judged = typed.withColumn("_reason", failed_check(rule))
     valid = judged.where(F.col("_reason").isNull()).drop("_reason")
     for c, default in rule["defaults"].items():
         valid = valid.withColumn(c, F.coalesce(F.col(c), F.lit(default)))

@@ -24,6 +24,12 @@ def stream_source_path(spark: SparkSession, folder: str, name: str) -> str:
     return path[:-1] + "[" + path[-1] + "]"
 
 
+def read_files(spark: SparkSession, source: str, schema: str, files_per_batch: int | None) -> DataFrame:
+    """Stream of the Parquet files at ``source``, in one batch unless ``files_per_batch`` bounds it."""
+    reader = spark.readStream.schema(schema)
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(source)
+
+
 def committed(out_dir: str, batch_id: int) -> str:
     return os.path.join(out_dir, f"batch={batch_id:012d}")
 

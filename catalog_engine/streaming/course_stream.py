@@ -1,7 +1,7 @@
 """Course ingest from catalog pages arriving as a stream.
 
 Each micro-batch extracts the blocks of its pages, rejects invalid blocks,
-accepts new courses in arrival order (fetched_at, page_id, block position)
+accepts new courses in order of (fetched_at, page_id, block position)
 against everything stored so far (the base catalog plus all published
 batches) and numbers them above the current maxima. The batch's courses,
 codes, prerequisites, accepted list and rejects are written together into a
@@ -10,6 +10,9 @@ tables at once or not at all. The stream checkpoint makes a restart resume
 after the last batch; a replayed batch that was already published is
 skipped, so nothing is lost or appended twice. A page fetched again later
 can only add blocks whose codes are still new.
+
+By default all files that are there make one batch, so the order of files does not
+matter. ``files_per_batch`` bounds a batch for sources whose files arrive in time order.
 """
 
 from __future__ import annotations
@@ -23,10 +26,9 @@ from catalog_engine.operators import extract, load
 from catalog_engine.plans.ingest import code_rows, course_rows, prereq_rows, reject_reason
 from catalog_engine.session import cut_lineage, run_dir
 from catalog_engine.sources.tables import SCHEMAS, Catalog
-from catalog_engine.streaming.common import commit_batch, read_committed, stream_source_path
+from catalog_engine.streaming.common import commit_batch, read_committed, read_files, stream_source_path
 
 ACCEPTED_SCHEMA = "full_code STRING, first_page_id BIGINT"
-REJECTS_SCHEMA = "page_id BIGINT, block_pos INT, reason STRING"
 
 
 def appended(spark: SparkSession, out_dir: str) -> Catalog:
@@ -73,7 +75,7 @@ def incremental_course_ingest(
     base: Catalog,
     out_dir: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Run the stream over every available page file, then return one row
     per appended course with the page it came from."""
@@ -82,9 +84,7 @@ def incremental_course_ingest(
         commit_batch(spark, out_dir, batch_id, lambda stage: ingest_batch(spark, batch, base, out_dir, stage))
 
     query = (
-        spark.readStream.schema(SCHEMAS["catalog_pages"])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source)
+        read_files(spark, source, SCHEMAS["catalog_pages"], files_per_batch)
         .writeStream.foreachBatch(process)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -94,9 +94,10 @@ def incremental_course_ingest(
     return read_committed(spark, out_dir, "accepted", ACCEPTED_SCHEMA)
 
 
-def run_incremental_course_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """New courses appended from catalog pages read as a stream; one row per appended course."""
-    out = run_dir(spark, "course-stream")
+def run_incremental_course_ingest(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """New courses appended from catalog pages read as a stream; one row per appended course.
+    A second call with the same ``out_dir`` reads on where the first one stopped."""
+    out = out_dir or run_dir(spark, "course-stream")
     return incremental_course_ingest(
         spark, stream_source_path(spark, folder, "catalog_pages"), Catalog.read(spark, folder),
         os.path.join(out, "batches"), os.path.join(out, "checkpoint"),

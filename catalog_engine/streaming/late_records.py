@@ -1,13 +1,10 @@
 """Per-term record counts over transcripts arriving as a stream.
 
-The running state is one row per term (first ``recorded_at`` seen, records,
-late records), so it stays small however long the stream runs. Each
-micro-batch folds its rows into the previous state and publishes the new
-state as a whole with one rename; the checkpoint records which batches ran,
-so a restart resumes after the last published batch and a replayed batch is
-skipped. A record is late when it was recorded more than ``late_after_days``
-after the earliest record of its term; with the stream in ``recorded_at``
-order the earliest record of a term is the first one seen.
+A record is late when it was recorded more than ``late_after_days`` after the earliest record of its
+term. That earliest record may arrive last, so no batch decides what is late. Each micro-batch
+publishes only its own counts by term and time with one rename, and the late records follow from all
+published batches. Files may therefore come in any order. The checkpoint records which batches ran:
+a restart resumes after the last one, and a replayed batch that was published is skipped.
 """
 
 from __future__ import annotations
@@ -17,46 +14,23 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalog_engine.functions.sizing import broadcast_if_small
 from catalog_engine.session import run_dir
 from catalog_engine.sources.tables import SCHEMAS
-from catalog_engine.streaming.common import commit_batch, committed_batches, stream_source_path
+from catalog_engine.streaming.common import commit_batch, read_committed, read_files, stream_source_path
 
-STATE_SCHEMA = "term STRING, first_recorded TIMESTAMP, n_records BIGINT, n_late BIGINT"
+COUNTS_SCHEMA = "term STRING, recorded_at TIMESTAMP, n BIGINT"
 
 
-def fold_batch(state: DataFrame, batch: DataFrame, late_after_days: int = 180) -> DataFrame:
-    """New per-term state after ``batch``."""
-    batch_first = batch.groupBy("term").agg(F.min("recorded_at").alias("b_first"))
-    firsts = state.select("term", "first_recorded").join(batch_first, "term", "full_outer").select(
-        "term", F.least("first_recorded", "b_first").alias("first")
-    )
-    threshold = F.col("first") + F.expr(f"INTERVAL {int(late_after_days)} DAYS")
-    # One row per term: a proven-small side, so the batch is not shuffled
-    # onto a handful of term keys.
-    counted = batch.join(broadcast_if_small(firsts), "term").groupBy("term").agg(
-        F.count(F.lit(1)).alias("b_records"),
-        F.count(F.when(F.col("recorded_at") > threshold, 1)).alias("b_late"),
-    )
-    return (
-        state.join(counted, "term", "full_outer")
-        .join(firsts, "term")
-        .select(
-            "term",
-            F.col("first").alias("first_recorded"),
-            (F.coalesce("n_records", F.lit(0)) + F.coalesce("b_records", F.lit(0))).alias("n_records"),
-            (F.coalesce("n_late", F.lit(0)) + F.coalesce("b_late", F.lit(0))).alias("n_late"),
-        )
-    )
+def count_records(batch: DataFrame) -> DataFrame:
+    return batch.groupBy("term", "recorded_at").agg(F.count(F.lit(1)).alias("n"))
 
 
-def latest_state(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame:
-    batches = committed_batches(spark, out_dir)
-    if before is not None:
-        batches = [b for b in batches if int(b.rsplit("=", 1)[1]) < before]
-    if not batches:
-        return spark.createDataFrame([], STATE_SCHEMA)
-    return spark.read.schema(STATE_SCHEMA).parquet(os.path.join(batches[-1], "state"))
+def late_counts(counts: DataFrame, late_after_days: int = 180) -> DataFrame:
+    """Records and late records per term from the counts of any number of batches."""
+    first = counts.groupBy(F.col("term").alias("of_term")).agg(F.min("recorded_at").alias("first"))
+    late = F.col("recorded_at") > F.col("first") + F.expr(f"INTERVAL {int(late_after_days)} DAYS")
+    return counts.join(first, F.col("term").eqNullSafe(F.col("of_term"))).groupBy("term").agg(
+        F.sum("n").alias("n_records"), F.coalesce(F.sum(F.when(late, F.col("n"))), F.lit(0)).alias("n_late"))
 
 
 def late_records_stream(
@@ -65,21 +39,16 @@ def late_records_stream(
     out_dir: str,
     checkpoint: str,
     late_after_days: int = 180,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Run the stream over everything available, then return the counts."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        def write(stage: str) -> None:
-            fold_batch(latest_state(spark, out_dir, before=batch_id), batch, late_after_days).write.parquet(
-                os.path.join(stage, "state"))
-
-        commit_batch(spark, out_dir, batch_id, write)
+        commit_batch(spark, out_dir, batch_id,
+                     lambda stage: count_records(batch).write.parquet(os.path.join(stage, "counts")))
 
     query = (
-        spark.readStream.schema(SCHEMAS["transcripts"])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source)
+        read_files(spark, source, SCHEMAS["transcripts"], files_per_batch)
         .select("term", "recorded_at")
         .writeStream.foreachBatch(process)
         .option("checkpointLocation", checkpoint)
@@ -87,12 +56,13 @@ def late_records_stream(
         .start()
     )
     query.awaitTermination()
-    return latest_state(spark, out_dir).select("term", "n_records", "n_late")
+    return late_counts(read_committed(spark, out_dir, "counts", COUNTS_SCHEMA), late_after_days)
 
 
-def run_late_records_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-term record and late-record counts maintained over transcripts read as a stream."""
-    out = run_dir(spark, "late-records")
+def run_late_records_stream(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Per-term record and late-record counts maintained over transcripts read as a stream.
+    A second call with the same ``out_dir`` reads on where the first one stopped."""
+    out = out_dir or run_dir(spark, "late-records")
     return late_records_stream(
         spark, stream_source_path(spark, folder, "transcripts"), os.path.join(out, "state"), os.path.join(out, "checkpoint")
     )

@@ -1,25 +1,15 @@
-"""Spreading narrow inputs and the file bookkeeping of batch and stream jobs."""
+"""Course numbers and the file bookkeeping of batch and stream jobs."""
 
 import os
 
-from catalog_engine.functions.sizing import broadcast_if_small, spread
+from catalog_engine.functions.codes import course_number
 from catalog_engine.sources import storage
 
 
-def test_spread_only_widens_narrow_inputs(spark):
-    slots = spark.sparkContext.defaultParallelism
-    narrow = spark.range(1000).coalesce(1)
-    widened = spread(narrow, "id")
-    assert widened.rdd.getNumPartitions() == slots
-    assert sorted(r.id for r in widened.collect()) == list(range(1000))
-    wide = spark.range(1000).repartition(slots + 3)
-    assert spread(wide, "id").rdd.getNumPartitions() == slots + 3
-
-
-def test_broadcast_only_below_the_row_limit(spark):
-    small = spark.range(10)
-    assert "broadcast" in broadcast_if_small(small, limit=100)._jdf.queryExecution().logical().toString().lower()
-    assert broadcast_if_small(small, limit=5) is small
+def test_course_numbers_of_any_length(spark):
+    codes = ["c1000000000", "110ac", "99999999999", "tba", "12.5"]
+    rows = spark.createDataFrame([(c,) for c in codes], "code2 string").select(course_number("code2").alias("n"))
+    assert [r.n for r in rows.collect()] == [1000000000, 110, None, None, None]
 
 
 def test_publish_exists_and_glob(spark, tmp_path):
