@@ -198,9 +198,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     own = F.pmod(F.xxhash64("set_key"), F.col("cuts")).cast("int")
     met = F.transform(F.sequence(F.lit(0), F.col("cuts") - 1), lambda i: F.struct(F.least(i, own).alias("one"), F.greatest(i, own).alias("other")))
     placed = members.select("root", "set_key", F.explode(met).alias("block"))
-    kept = sets.join(members.select("set_key").distinct(), "set_key")
-    content = kept.join(texts, "doc_id").select("set_key", "text")
-    blocks = placed.join(content, "set_key").select("root", "block.one", "block.other", "set_key", "text")
+    blocks = placed.join(sets, "set_key").join(texts, "doc_id").select("root", "block.one", "block.other", "set_key", "text")
     blocks = blocks.repartition("root", "one", "other").sortWithinPartitions("root", "one", "other")
     links = blocks.mapInArrow(_compare, "a long, b long")
 
