@@ -103,7 +103,7 @@ def fit_prototypes(labelled: DataFrame, text: str = "text", lang: str = "lang")
 
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
     prototypes: dict[str, np.ndarray] = {}
-    for value, total in rows.mapInArrow(sums, "lang string, total array<double>").toLocalIterator():
+    for value, total in rows.mapInArrow(sums, "lang string, total array<double>").collect():
         prototypes[value] = prototypes.get(value, 0) + np.array(total)
     return {value: total / (np.linalg.norm(total) or 1) for value, total in sorted(prototypes.items())}
 

@@ -131,7 +131,7 @@ def measured(df: DataFrame, text: str = "text") -> np.ndarray:
             rows = measures(batch.column(0)).astype(np.float32)
             yield pa.RecordBatch.from_arrays([pa.array(list(rows), pa.list_(pa.float32()))], names=["m"])
 
-    rows = [row.m for row in df.select(text).mapInArrow(measure, "m array<float>").toLocalIterator()]
+    rows = [row.m for row in df.select(text).mapInArrow(measure, "m array<float>").collect()]
     return np.array(rows, dtype=np.float64).reshape(-1, _CLASSES + 6)
 
 
