@@ -10,7 +10,7 @@ From the state without context any word can be read, by its count in the whole c
 to every task. All other words are counted in a table that no single machine holds, and joined to the
 documents' words; being rare, none of them is a hot key.
 
-Null and empty texts are one end. A document id that is repeated gets one row.
+Null and empty texts are one end. A document id that is repeated gets one row, and rows without an id get none.
 """
 
 from __future__ import annotations
@@ -160,7 +160,7 @@ def score(documents: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(parts, pa.list_(pa.float64()))],
                                              names=["doc_id", "word", "times", "part"])
 
-    rows = documents.select("doc_id", "text").mapInArrow(run, "doc_id long, word long, times long, part array<double>")
+    rows = documents.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(run, "doc_id long, word long, times long, part array<double>")
     known = counts.where(F.col("count") < COMMON_SHARE * model.tokens).hint("shuffle_hash")
     count, tokens = F.coalesce("count", F.lit(0)), max(model.tokens, 1)
     unseen = np.log10(max(DISCOUNT * model.distinct, DISCOUNT) / tokens)

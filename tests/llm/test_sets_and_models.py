@@ -84,7 +84,9 @@ def test_language_model_scores(spark, documents):
         known.update(tokens(text))
     total, distinct = sum(known.values()), len(known)
     asked = ["the cat sat", "cat the zebra zebra", None, "x " * 3000]
-    rows = {row.doc_id: row for row in language_model.score(documents(asked), model, counts).collect()}
+    repeated = documents(asked).unionByName(documents(asked).limit(2)).unionByName(documents(["x"]).selectExpr("CAST(NULL AS BIGINT) AS doc_id", "text"))
+    rows = {row.doc_id: row for row in language_model.score(repeated, model, counts).collect()}
+    assert rows.keys() == {0, 1, 2, 3}
     for i, text in enumerate(asked):
         base = sum(math.log10((known[t] + 1) / (total + distinct + 1)) for t in tokens(text))
         assert math.isclose(rows[i].base_score, base) and rows[i].n_tokens == len(tokens(text))
