@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from catalog_engine.operators import requirements as req
 from catalog_engine.operators.reviews import review_cycle
