@@ -49,7 +49,7 @@ def catalog_refresh(spark: SparkSession, folder: str, out_dir: str) -> DataFrame
         "courses": os.path.join(out_dir, "cleaning", "cleaned", "courses"),
         "course_codes": os.path.join(out_dir, "cleaning", "cleaned", "course_codes"),
         "prereqs": os.path.join(out_dir, "reviewed_prereqs"),
-        "change_log": os.path.join(out_dir, "cleaning", "change_log"),
+        "change_log": os.path.join(out_dir, "cleaning", "cleaned", "change_log"),
         "leaves": os.path.join(out_dir, "leaves"),
         "requirements": os.path.join(out_dir, "requirements"),
     }
