@@ -19,15 +19,26 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from catalog_engine.operators import clean, extract, graph, load, merge, reports, requirements, reviews, students
-from catalog_engine.plans import cleaning, ingest, refresh
+from catalog_engine.operators import (
+    clean,
+    curriculum,
+    extract,
+    graph,
+    load,
+    merge,
+    reports,
+    requirements,
+    reviews,
+    students,
+)
+from catalog_engine.plans import bootstrap, cleaning, ingest, refresh
 from catalog_engine.session import build_session
 from catalog_engine.sources import conform, jdbc, pages
 from catalog_engine.streaming import course_stream, late_records
 
 MODULES = [
     clean, cleaning, reports, pages, extract, load, ingest, conform, jdbc, requirements,
-    graph, reviews, merge, students, late_records, course_stream, refresh,
+    graph, reviews, merge, students, curriculum, late_records, course_stream, bootstrap, refresh,
 ]
 
 

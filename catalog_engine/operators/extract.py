@@ -229,6 +229,11 @@ def _directory_inner(html: Column) -> Column:
 def directory_links(pages: DataFrame) -> DataFrame:
     """Department links of the A-to-Z directory: the i-th heading is paired
     with the i-th list; one row per link with its 1-based position."""
+    return placed_links(pages).drop("list_pos")
+
+
+def placed_links(pages: DataFrame) -> DataFrame:
+    """``directory_links`` with ``list_pos``, the place of the link's list on the page."""
     inner = _directory_inner(F.col("html"))
     heads = F.transform(
         F.regexp_extract_all(inner, F.lit(r"(?is)<h2\b([^>]*)>"), 1),
@@ -241,7 +246,7 @@ def directory_links(pages: DataFrame) -> DataFrame:
     n = F.least(F.size(heads), F.size(lists))
     paired = F.arrays_zip(F.slice(heads, 1, n).alias("letter"), F.slice(lists, 1, n).alias("ul"))
     groups = pages.where(F.col("html").isNotNull()).select(
-        "page_id", F.explode(F.when(inner.isNotNull(), paired)).alias("g")
+        "page_id", F.posexplode(F.when(inner.isNotNull(), paired)).alias("list_pos", "g")
     )
     hrefs = F.transform(
         F.regexp_extract_all(F.col("g.ul"), F.lit(r"(?is)<a\b([^>]*)>"), 1),
@@ -252,9 +257,10 @@ def directory_links(pages: DataFrame) -> DataFrame:
     )
     return groups.select(
         "page_id",
+        "list_pos",
         F.col("g.letter").alias("letter"),
         F.posexplode(hrefs).alias("link_pos", "href"),
-    ).select("page_id", "letter", (F.col("link_pos") + 1).cast("int").alias("link_pos"), "href")
+    ).select("page_id", "list_pos", "letter", (F.col("link_pos") + 1).cast("int").alias("link_pos"), "href")
 
 
 def departments(pages: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalog_engine.session import run_dir
+from catalog_engine.session import cut_lineage, run_dir
 from catalog_engine.sources.tables import Catalog, read_table
 
 MULTI_TERM = r"^[a-z]*[0-9]+[abc]$"
@@ -121,6 +121,49 @@ def with_values(courses: DataFrame, new: DataFrame) -> DataFrame:
         for c in courses.columns))
 
 
+def merged_ids(catalog: Catalog) -> DataFrame:
+    """``old_id`` -> ``new_id`` of every course that goes into another one: first labs into their bases,
+    a lab's lab into the last base, then the courses left into the first term of their sequence."""
+    labs = merge_labs(catalog.courses, catalog.course_codes)
+    folds = cut_lineage(labs.select(F.col("lab_id").alias("old_id"), F.col("base_id").alias("new_id")))
+    while True:
+        onward = folds.select(F.col("old_id").alias("new_id"), F.col("new_id").alias("last_id"))
+        if folds.join(onward, "new_id", "left_semi").isEmpty():
+            break
+        folds = cut_lineage(folds.join(onward, "new_id", "left").select("old_id", F.coalesce("last_id", "new_id").alias("new_id")))
+    left = catalog.courses.join(folds.select(F.col("old_id").alias("id")), "id", "left_anti")
+    terms = cut_lineage(multi_term_remap(left, catalog.course_codes).where("old_id <> new_id"))
+    onward = terms.select(F.col("old_id").alias("new_id"), F.col("new_id").alias("last_id"))
+    return folds.join(onward, "new_id", "left").select("old_id", F.coalesce("last_id", "new_id").alias("new_id")).unionByName(terms)
+
+
+def merged_catalog(catalog: Catalog) -> Catalog:
+    """The catalog with labs and sequences merged. Each course left has the units and terms of all courses that
+    went into it, their number as ``n_folded``, and their code and prerequisite rows."""
+    ids = cut_lineage(merged_ids(catalog))
+    new = remap_children(catalog, ids)
+    offered = {term: F.coalesce(F.bool_or(term), F.lit(False)).alias(term) for term in ("fall", "spring", "summer")}
+    whole = (
+        catalog.courses.join(ids.withColumnRenamed("old_id", "id"), "id", "left")
+        .groupBy(F.coalesce("new_id", "id").alias("id"))
+        .agg(F.sum("units").alias("units"), *offered.values(), (F.count("*") - 1).alias("n_folded"))
+    )
+    return Catalog(new.courses.drop("units", *offered).join(whole, "id"), new.course_codes, new.prereqs)
+
+
+def run_merged_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """The courses left after merging labs and sequences, with what each has gathered. The merged
+    catalog is written; the stored tables stay as they are."""
+    out = run_dir(spark, "merged-catalog")
+    merged_catalog(Catalog.read(spark, folder)).write(out)
+    new = Catalog.read(spark, out)
+    n_codes, n_prereqs = (
+        rows.groupBy("id").agg(F.count("*").alias(name)) for rows, name in ((new.course_codes, "n_codes"), (new.prereqs, "n_prereqs")))
+    return new.courses.join(n_codes, "id", "left").join(n_prereqs, "id", "left").select(
+        "id", "title", "units", "fall", "spring", "summer", "n_folded",
+        F.coalesce("n_codes", F.lit(0)).alias("n_codes"), F.coalesce("n_prereqs", F.lit(0)).alias("n_prereqs"))
+
+
 def run_merge_multi_term(spark: SparkSession, folder: str) -> DataFrame:
     """Multi-term sequences (same department and number, terms a to c) merged into one course.
     The merged catalog is written too."""

@@ -80,10 +80,13 @@ def test_department_ingest_appends_only_new_shorts(spark):
     pages = spark.createDataFrame([(1, "http://x/courses/", at, html)], SCHEMAS["catalog_pages"])
     categories = spark.createDataFrame(
         [(1, "mathematics", "math", None), (2, "bioengineering", "bio eng ", "bioe")], SCHEMAS["categories"])
-    new = sorted(tuple(r) for r in ingest.department_ingest(pages, categories).collect())
+    new = sorted(tuple(r) for r in ingest.department_ingest(pages, categories).drop("place").collect())
     assert new == [("astronomy", "astron", None)]
     grown = ingest.append_new_departments(categories, ingest.department_ingest(pages, categories))
     assert ingest.department_ingest(pages, grown).count() == 0
+    none = categories.limit(0)
+    first = ingest.append_new_departments(none, ingest.department_ingest(pages, none))
+    assert [r.short for r in first.orderBy("ord").collect()] == ["astron", "math", "bio eng"]
 
 
 def test_distinct_students_within_stated_error(spark):
