@@ -464,17 +464,41 @@ def concurrent_marks(texts: DataFrame) -> DataFrame:
     )
 
 
-def resolve_department_names(categories: DataFrame, home: str = "math") -> DataFrame:
-    """Resolution of every department name and its last word."""
-    names = department_names(categories)
-    pairs = names.select(
-        F.col("name").alias("two"), F.element_at(F.split("name", " ", -1), -1).alias("one")
-    ).distinct()
-    resolved = resolve_departments(
-        pairs.select("two", "one", F.col("two").alias("w2"), F.col("one").alias("w1"), F.lit(home).alias("home")),
-        names,
-    )
-    return resolved.select("two", "one", F.col("dept").alias("short"))
+def token_departments(texts: DataFrame, categories: DataFrame) -> DataFrame:
+    """The department of every course token in whole texts (``texts`` of ``texts_with_home``).
+
+    One row per token: its place among the text's words from 1 (``word_pos``; a slash is a word), the ``token``, the
+    ``two`` words and the ``one`` word before it, NULL where there are none, and the ``short`` code they name. Numbers
+    of units are no tokens."""
+    spaced = F.regexp_replace(F.lower("prereq"), "/", " / ")
+    words = F.filter(F.split(spaced, r"[\s\p{Z}()]+", -1), lambda w: w != "")
+    placed = texts.select("id", "prereq", "home", words.alias("words")).select("*", F.posexplode("words").alias("at", "word"))
+    before = lambda n: F.get("words", F.col("at") - n)
+    tokens = placed.withColumn("token", F.regexp_replace("word", "[.,;]+$", "")).where(
+        F.col("token").rlike("^[a-z]*[0-9]+[a-z]*(?:-[a-z]*[0-9]+[a-z]*)?$")
+        & ~F.coalesce(F.get("words", F.col("at") + 1).startswith("units"), F.lit(False)))
+    pairs = tokens.select("id", "prereq", "home", (F.col("at") + 1).alias("word_pos"), "token",
+                          F.when(F.col("at") > 1, F.concat(before(2), F.lit(" "), before(1))).alias("w2"),
+                          F.when(F.col("at") > 0, before(1)).alias("w1"))
+    return resolve_departments(pairs, department_names(categories)).select(
+        "id", "prereq", "word_pos", "token", F.col("w2").alias("two"), F.col("w1").alias("one"), F.col("dept").alias("short"))
+
+
+def prune_requirements(leaf_rows: DataFrame) -> DataFrame:
+    """Every leaf with its place in the pruned requirement.
+
+    ``path`` has the leaf's position, from 1, in each group around it that has two or more members, outermost first, and
+    ``ops`` says whether that group needs all of them (``and``) or one (``or``). Groups with one member and
+    branches without a course are gone, so a requirement of one course has empty lists."""
+    rows = leaf_rows.repartition("id")
+    path, ops = [], []
+    for k, level in enumerate(PATH, start=1):
+        group = Window.partitionBy("id", "tkey", *PATH[: k - 1])
+        several = F.min(level).over(group) < F.max(level).over(group)
+        path.append(F.when(several, F.dense_rank().over(group.orderBy(level))))
+        ops.append(F.when(several, F.lit(LEVEL_OPS[k]) if LEVEL_OPS[k] else F.col("list_op")))
+    return rows.select("id", "prereq", F.array_compact(F.array(*path)).alias("path"), F.array_compact(F.array(*ops)).alias("ops"),
+                       "dept", "code2", "concurrent")
 
 
 # --- jobs over a table folder ------------------------------------------------------
@@ -567,8 +591,8 @@ def run_concurrent_marks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_resolve_departments(spark: SparkSession, folder: str) -> DataFrame:
-    """Department words before course tokens resolved to official short codes."""
-    return resolve_department_names(read_table(spark, folder, "categories"))
+    """Every course token in the prerequisite texts with the department that the words before it name."""
+    return token_departments(_texts(spark, folder), read_table(spark, folder, "categories"))
 
 
 def run_unresolved_department_words(spark: SparkSession, folder: str) -> DataFrame:
@@ -617,7 +641,7 @@ def run_course_mentions(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_prune_requirements(spark: SparkSession, folder: str) -> DataFrame:
     """Requirement leaves after empty branches are removed and single-child groups collapsed."""
-    return all_leaves(spark, folder).select("id", "prereq", *PATH, "list_op", "dept", "code2", "concurrent")
+    return prune_requirements(all_leaves(spark, folder))
 
 
 def run_flatten_requirements(spark: SparkSession, folder: str) -> DataFrame:
@@ -729,3 +753,23 @@ def mask_phrases_sql(phrases=rules.MASK_PHRASES, marker=rules.MARKER) -> str:
 
 
 MASK_PHRASES_SQL = mask_phrases_sql()
+
+RESOLVE_DEPARTMENTS_SQL = r"""
+WITH w AS (
+  SELECT DISTINCT id, prereq,
+         list_filter(regexp_split_to_array(replace(lower(prereq), '/', ' / '), '[\s\pZ()]+'), lambda x: x <> '') AS ws
+  FROM prereqs),
+k AS (SELECT *, unnest(range(1, len(ws) + 1)) AS pos FROM w),
+m AS (
+  SELECT id, prereq, pos::INTEGER AS word_pos, regexp_replace(ws[pos], '[.,;]+$', '') AS token,
+         CASE WHEN pos > 2 THEN ws[pos - 2] || ' ' || ws[pos - 1] END AS two, CASE WHEN pos > 1 THEN ws[pos - 1] END AS one
+  FROM k WHERE NOT coalesce(starts_with(ws[pos + 1], 'units'), false)),
+n AS (
+  SELECT name, arg_min(short, ord) AS short FROM (
+    SELECT ord, short, unnest([lower(trim(long_s)), lower(trim(short)), lower(trim(alt))]) AS name FROM categories)
+  GROUP BY name),
+h AS (SELECT id, arg_min(code1, course_code_id) AS home FROM course_codes GROUP BY id)
+SELECT m.*, coalesce(a.short, b.short, h.home) AS short
+FROM m LEFT JOIN n a ON a.name = two LEFT JOIN n b ON b.name = one LEFT JOIN h USING (id)
+WHERE regexp_full_match(token, '[a-z]*[0-9]+[a-z]*(-[a-z]*[0-9]+[a-z]*)?')
+"""

@@ -69,9 +69,24 @@ def test_expand_ranges_shapes(spark):
 
 def test_resolution_prefers_two_words(spark):
     categories = spark.createDataFrame(DEPARTMENTS, "ord INT, long_s STRING, short STRING, alt STRING")
-    resolved = {(r.two, r.one): r.short for r in R.resolve_department_names(categories).collect()}
-    assert resolved[("integrative biology", "biology")] == "integbi"
-    assert resolved[("cs", "cs")] == "compsci"
+    texts = spark.createDataFrame(
+        [(1, "Integrative\u00a0Biology 1a, or (CS 61a-61b)", "math"), (2, "10 units/ 53.", "math"), (3, None, None)],
+        "id BIGINT, prereq STRING, home STRING")
+    rows = R.token_departments(texts, categories).orderBy("id", "word_pos").collect()
+    assert [(r.id, r.word_pos, r.token, r.two, r.one, r.short) for r in rows] == [
+        (1, 3, "1a", "integrative biology", "biology", "integbi"),
+        (1, 6, "61a-61b", "or cs", "cs", "compsci"),
+        (2, 4, "53", "units /", "/", "math")]
+
+
+def test_pruned_requirements_keep_only_real_groups(spark):
+    categories = spark.createDataFrame(DEPARTMENTS, "ord INT, long_s STRING, short STRING, alt STRING")
+    # Made-up prerequisite texts.
+    texts = spark.createDataFrame([(1, "math 1", "math"), (2, "math 1 and math 2 or math 3; consent of instructor", "math")],
+                                  "id BIGINT, prereq STRING, home STRING")
+    rows = R.prune_requirements(R.leaves(texts, categories)).orderBy("id", "code2").collect()
+    assert [(r.id, r.code2, r.path, r.ops) for r in rows] == [
+        (1, "1", [], []), (2, "1", [1], ["and"]), (2, "2", [2, 1], ["and", "or"]), (2, "3", [2, 2], ["and", "or"])]
 
 
 def test_unresolved_words_are_counted_per_word(spark):
