@@ -30,11 +30,20 @@ class Rule(NamedTuple):
     least: int = 0
 
 
+_BREAK = r"(?:\r?\n|(?:\\r)?\\n)"  # also as written in JSON and source code
+_BASE64 = "[A-Za-z0-9+/=]"
+#: From the first line of a private key to its last, or to the end of its headers and base64 lines where no last line
+#: follows. The repeats are possessive, which takes no stack in however long a text.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[^-]*+(?:-(?!----)[^-]*+)*+-{5,}END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:(?:{_BREAK}[A-Z][A-Za-z-]*+:[^\r\n\\]*+)++{_BREAK}?)?+"
+    rf"(?:(?:\s|\\[rn])*+{_BASE64}{{40,}}+|{_BREAK}[ \t]*+{_BASE64}++(?=[ \t]*+(?:[\r\n\\\"']|$)))*+)"
+)
 RULES = (
     Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("github", r"gh[oprsu]_[A-Za-z0-9]{36,}"),
 )
 SPAN = "struct<start:int,rule:int,end:int>"

@@ -64,6 +64,27 @@ def test_secrets_with_odd_rows(spark):
     assert by_text["token=aaaaaa"].spans == "assign:0:12"
 
 
+def test_private_keys_are_redacted_whole(spark):
+    # Made-up keys for the test.
+    begin, end, line = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----", "MIIEow+/" * 8
+    headers = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B\n"
+    body = f"{line}\n{line}\nab12=="
+    texts = {
+        f"see\n{begin}\n{body}\n{end}\nthe end": "see\n[secret]\nthe end",
+        f"{begin}\n{headers}\n{body}\n{end} x": "[secret] x",
+        f"{begin}\n{headers}\n{body}\nno last line": "[secret]\nno last line",
+        f"{begin}\r\nMIIEow\r\nab==\r\n\r\nmore text - here": "[secret]\r\n\r\nmore text - here",
+        f"{begin}\n{line}\ncut off\n{begin}\n{body}\n{end}.": "[secret]\ncut off\n[secret].",
+        f'"key": "{begin}\n{body}\n{end}\n"'.replace("\n", "\\n"): '"key": "[secret]\\n"',
+        f"-{begin}\n{body}\n{end}\n+none".replace("\n", "\n-"): "-[secret]\n-+none",
+        f"{begin} is how a key begins": "[secret] is how a key begins",
+        f"{begin}\n{(line + chr(10)) * 20_000}{end}": "[secret]",
+        f"{begin}\n{(line + chr(10)) * 20_000}- {'a - b ' * 50_000}": f"[secret]\n- {'a - b ' * 50_000}",
+    }
+    found = secret_scan.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.text: r.clean for r in found.select("text", secret_scan.redact(F.col("text"), F.col("secrets")).alias("clean")).collect()} == texts
+
+
 def test_leaks_are_found_whole_and_reworded_and_clean_texts_are_left(spark):
     rng = random.Random(5)
     word = lambda: "".join(rng.choice("abcdefghijklmnop") for _ in range(6))
