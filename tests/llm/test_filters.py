@@ -101,3 +101,15 @@ def test_leaks_are_found_whole_and_reworded_and_clean_texts_are_left(spark):
     assert found == {(1, 1), (2, 2), (6, 4)}
     assert {row.doc_id for row in decontaminate.drop_leaks(documents, latent).collect()} == {0, 3, 4, 5}
     assert decontaminate.find_leaks(documents, decontaminate.fit(documents, benchmark.limit(0))).count() == 0
+
+
+def test_leaks_are_found_where_their_words_are_common(spark):
+    rng = random.Random(6)
+    filler = lambda n: " ".join("".join(rng.choice("abcdefghijklmnop") for _ in range(6)) for _ in range(n))
+    items = [filler(30) + "." for _ in range(5)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    often = [f"{filler(30)} {items[1]} {filler(30)}" if i % 3 == 0 else filler(90) for i in range(60)]
+    for texts, leaks in ((often, {(i, 1) for i in range(0, 60, 3)}), ([f"{filler(20)} {items[2]} {filler(9)}"], {(0, 2)}), ([items[3]] * 3, {(0, 3), (1, 3), (2, 3)})):
+        documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        found = decontaminate.find_leaks(documents, decontaminate.fit(documents, benchmark)).collect()
+        assert {(row.doc_id, row.item_id) for row in found} == leaks
