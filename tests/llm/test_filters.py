@@ -1,5 +1,6 @@
 """Language, quality, secrets and benchmark leaks on small rows that the tests build."""
 
+import math
 import os
 import random
 
@@ -113,3 +114,11 @@ def test_leaks_are_found_where_their_words_are_common(spark):
         documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
         found = decontaminate.find_leaks(documents, decontaminate.fit(documents, benchmark)).collect()
         assert {(row.doc_id, row.item_id) for row in found} == leaks
+
+
+def test_words_are_weighted_by_all_documents(spark, monkeypatch):
+    monkeypatch.setattr(decontaminate, "SAMPLED_DOCUMENTS", 2)
+    documents = spark.createDataFrame([(i, "exam" if i < 9 else "other") for i in range(99)], "doc_id long, text string")
+    latent = decontaminate.fit(documents, spark.createDataFrame([(1, "Exam")], "item_id long, text string"))
+    # An item of one word is as long as the word's weight.
+    assert math.isclose(latent.least[0], decontaminate.LEAST_PART * math.log(100 / 10), rel_tol=1e-5)
