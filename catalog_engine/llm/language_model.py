@@ -1,14 +1,12 @@
-"""Scores of texts under an n-gram model that is walked as a weighted automaton.
+"""Scores of texts under an n-gram model, a weighted automaton whose arcs are a distributed table.
 
-Tokens are words with A-Z in lower case, then one end per text. Every n-gram that makes up at least a set share of
-all training tokens is stored, so there can be no more of them than one over that share, whatever the corpus's
-size. Contexts of stored n-grams are the automaton's states. An arc reads a word and has its
-discounted log-probability; a failure arc reads nothing, has the context's backoff weight, and leads to the context
-less its first word. One walk from left to right carries the state and adds up the weights.
+Tokens are words with A-Z in lower case, then one end per text. Every n-gram of up to ``ORDER`` tokens is counted,
+however rare. A context is a state of the automaton. Reading a word there takes its arc, or else the failure arcs to
+ever shorter contexts until one has the word. Chances are discounted counts, interpolated with those of the shorter context.
 
-From the state without context any word can be read, by its count in the whole corpus. The counts of common words go
-to every task. All other words are counted in a table that no single machine holds, and joined to the
-documents' words; being rare, none of them is a hot key.
+An n-gram's ``arc`` is what its own arc adds to the path over its failure arcs, and ``fail`` is the weight of the
+failure arc of the state that it leads to. So a path's weight is a sum over the text's n-grams in any order: each document's n-grams are
+joined to the table and added up, and no machine holds the model.
 
 Null and empty texts are one end. A document id that is repeated gets one row, and rows without an id get none.
 """
@@ -24,154 +22,106 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalog_engine.llm.tables import fold, read_table, stored
-from catalog_engine.llm.words import words
+from catalog_engine.llm.words import mix, words
 
-COMMON_SHARE = 1e-6
-NGRAM_SHARE = 1e-4
+ORDER = 3
 DISCOUNT = 0.5
-#: The end of a text; no word has this hash but by a chance of 2**-64.
-END = 7
+#: The end and the start of a text; no word has these hashes but by a chance of 2**-63.
+END, START = 7, 8
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Model(NamedTuple):
-    """The automaton and the size of the corpus. Words are numbered by their place in ``common``."""
+    """The size of the corpus: all tokens, and the distinct ones."""
 
-    common: np.ndarray
-    counts: np.ndarray
     tokens: int
     distinct: int
-    arcs: dict[int, tuple[int, float]]
-    fail: list[float]
-    unigram: np.ndarray
 
 
-def _tokens(column: pa.Array) -> Iterator[np.ndarray]:
-    """Hashed words of each text and its end."""
-    for block in words(column):
-        ends = block.offsets[1:]
-        hashes = np.insert(block.hashes, ends, np.uint64(END)).view(np.int64)
-        yield from np.split(hashes, ends[:-1] + np.arange(1, len(ends)))
-
+class Grams(NamedTuple):
+    """The n-grams of one size in some texts: the text of each, its hash, and those of it less its last and its first token."""
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        word, count = np.unique(np.concatenate([*_tokens(batch.column(0)), np.zeros(0, np.int64)]), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(count.astype(np.int64))], names=["word", "count"])
+    text: np.ndarray
+    gram: np.ndarray
+    context: np.ndarray
+    suffix: np.ndarray
 
 
-def _number(common: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    at = np.minimum(np.searchsorted(common, hashes), len(common) - 1)
-    return np.where(common[at] == hashes, at, -1)
+def _grams(column: pa.Array) -> Iterator[list[Grams]]:
+    """N-grams of a text column by size, one block of texts at a time. A text's start is in them as a token."""
+    for block in words(column):
+        count = block.last - block.first
+        edges = np.column_stack((block.offsets[:-1], block.offsets[1:])).ravel()
+        hashes = np.insert(block.hashes, edges, np.tile(np.array([START, END], np.uint64), count))
+        text = np.repeat(np.arange(block.first, block.last), np.diff(block.offsets) + 2)
+        none = np.zeros(len(hashes), np.int64)
+        found, last = [Grams(text, hashes.view(np.int64), none, none)], hashes
+        for size in range(2, ORDER + 1):
+            context, suffix = last[:-1], last[1:]
+            last = mix(context * _STEP + hashes[size - 1 :])
+            whole = text[size - 1 :] == text[: 1 - size]
+            found.append(Grams(text[size - 1 :][whole], *(x[whole].view(np.int64) for x in (last, context, suffix))))
+        yield found
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block in _grams(batch.column(0)):
+            for size, grams in enumerate(block, 1):
+                gram, at, count = np.unique(grams.gram, return_index=True, return_counts=True)
+                columns = np.full(len(gram), size), gram, grams.context[at], grams.suffix[at], count
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=["size", "gram", "context", "suffix", "count"])
 
 
 def fit(texts: DataFrame) -> tuple[Model, DataFrame]:
-    """The model of a corpus (one column of texts) and its table of all words and counts."""
-    counts = stored(texts.mapInArrow(_count_words, "word long, count long").groupBy("word").agg(F.sum("count").alias("count")))
-    tokens, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    listed = counts.where((F.col("count") >= COMMON_SHARE * tokens) | (F.col("word") == END)).toArrow().sort_by("word")
-    common, count = (listed.column(i).to_numpy() for i in range(2)) if len(listed) else (np.array([END]), np.array([0]))
-    # Only words this common can be part of a stored n-gram.
-    frequent = np.flatnonzero(count >= NGRAM_SHARE * tokens)
-    place = np.full(len(common) + 1, -1)
-    place[frequent] = np.arange(len(frequent))
-    size = len(frequent) + 1  # the last context is the start of a text
-
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for hashes in _tokens(batch.column(0)):
-                word = place[_number(common, hashes)]
-                before = np.concatenate(([size - 1], word[:-1]))
-                found.append((before * size + word)[(before >= 0) & (word >= 0)])
-            pair, times = np.unique(np.concatenate([*found, np.zeros(0, np.int64)]).astype(np.int64), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(times.astype(np.int64))], names=["pair", "count"])
-
-    pairs = texts.mapInArrow(count_pairs, "pair long, count long").groupBy("pair").agg(F.sum("count").alias("count"))
-    pairs = pairs.where(F.col("count") >= NGRAM_SHARE * tokens).toArrow()
-    # The end of one text stands before the start of the next, so both are as many.
-    started = int(count[common == END][0])
-    return _automaton(common, count, tokens, distinct, frequent, started, pairs), counts
-
-
-def _automaton(common: np.ndarray, count: np.ndarray, tokens: int, distinct: int, frequent: np.ndarray, started: int,
-               pairs: pa.Table) -> Model:
-    unigram = np.log10(np.maximum(count - DISCOUNT, DISCOUNT) / max(tokens, 1))
-    pair, times = pairs.column(0).to_numpy(), pairs.column(1).to_numpy()
-    size = len(frequent) + 1
-    before, word = pair // size, frequent[pair % size] if len(pair) else pair
-    seen = np.append(count[frequent], started)
-    chance = (times - DISCOUNT) / seen[before]
-    states = np.unique(before)  # state 0 has no context
-    state_of = {int(s): i + 1 for i, s in enumerate(states)}
-    used, alone = np.zeros(size), np.zeros(size)
-    np.add.at(used, before, chance)
-    np.add.at(alone, before, 10 ** unigram[word])
-    back = np.log10(np.maximum(1 - used, 1e-9) / np.maximum(1 - alone, 1e-9))
-    next_state = {int(w): state_of.get(i, 0) for i, w in enumerate(frequent)}
-    arcs = {state_of[int(b)] * len(common) + int(w): (next_state[int(w)], float(np.log10(p))) for b, w, p in zip(before, word, chance)}
-    arcs |= {w: (state, float(unigram[w])) for w, state in next_state.items()}
-    # The last entry is the state at the start of a text.
-    fail = [0.0, *(float(back[s]) for s in states), float(state_of.get(size - 1, 0))]
-    return Model(common, count, tokens, distinct, arcs, fail, unigram)
-
-
-def walk(numbers: list[int], model: Model) -> float:
-    """Weight of one text's path, without what reading its rare words (-1) costs."""
-    arcs, fail, unigram, width = model.arcs.get, model.fail, model.unigram, len(model.common)
-    state, total = int(fail[-1]), 0.0
-    for word in numbers:
-        arc = arcs(state * width + word) if word >= 0 else None
-        if arc is None and state:
-            total += fail[state]
-            arc = arcs(word) if word >= 0 else None
-        if arc is None:
-            state = 0
-            if word >= 0:
-                total += unigram[word]
-        else:
-            state = arc[0]
-            total += arc[1]
-    return total
-
-
-def score(documents: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
+    """The size of a corpus (one column of texts) and its table (gram, count, arc, fail); only words have a count."""
+    rows = texts.mapInArrow(_count, "size long, gram long, context long, suffix long, count long")
+    once = [F.first(name).alias(name) for name in ("size", "context", "suffix")]
+    grams = stored(rows.groupBy("gram").agg(F.sum("count").alias("count"), *once))
+    single = grams.where((F.col("size") == 1) & (F.col("gram") != START))
+    model = Model(*single.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first())
+    level = single.select("gram", "count", ((F.col("count") - DISCOUNT) / max(model.tokens, 1)).alias("chance"))
+    no, zero = F.lit(None).cast("long").alias("count"), F.lit(0.0)
+    table = level.select("gram", "count", F.log10("chance").alias("arc"), zero.alias("fail"))
+    for size in range(2, ORDER + 1):
+        longer = grams.where(F.col("size") == size)
+        states = longer.groupBy("context").agg(F.sum("count").alias("seen"), (DISCOUNT * F.count("*") / F.sum("count")).alias("left"))
+        shorter = level.select(F.col("gram").alias("suffix"), F.col("chance").alias("shorter"))
+        chance = (F.col("count") - DISCOUNT) / F.col("seen") + F.col("left") * F.col("shorter")
+        level = longer.join(states, "context").join(shorter, "suffix").select("gram", chance.alias("chance"), (F.col("left") * F.col("shorter")).alias("failed"))
+        level = stored(level) if size < ORDER else level
+        table = table.unionAll(level.select("gram", no, F.log10(F.col("chance") / F.col("failed")), zero))
+        table = table.unionAll(states.select("context", no, zero, F.log10("left")))
+    return model, stored(table.groupBy("gram").agg(F.max("count").alias("count"), F.sum("arc").alias("arc"), F.sum("fail").alias("fail")))
+
+
+def score(documents: DataFrame, model: Model, table: DataFrame) -> DataFrame:
     """(doc_id, n_tokens, n_known, base_score, score) of each document in ``documents`` (doc_id, text).
 
     ``base_score`` is the log10 probability by single words with one added to each count."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per document, one row for each distinct rare word, and one with what needs no other counts."""
-        model = shared.value
-        base = np.log10(model.counts + 1)
+        """Each document's distinct n-grams, how often it has them, and how often as a single token."""
         for batch in batches:
-            ids, rare, times, parts = [], [], [], []
-            for key, hashes in zip(batch.column(0).to_numpy(zero_copy_only=False), _tokens(batch.column(1))):
-                number = _number(model.common, hashes)
-                held = number[number >= 0]
-                word, count = np.unique(hashes[number < 0], return_counts=True)
-                ids.append(np.full(len(word) + 1, key))
-                # This row's word is a number of its own, so that such rows go to all tasks alike.
-                rare += [word, hashes[:1] ^ np.int64(len(hashes))]
-                times += [count, [0]]
-                parts += [None] * len(word)
-                parts.append([len(hashes), int((model.counts[held] > 0).sum()), base[held].sum(), walk(number.tolist(), model)])
-            columns = [np.concatenate([*c, np.zeros(0, np.int64)]).astype(np.int64) for c in (ids, rare, times)]
-            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(parts, pa.list_(pa.float64()))],
-                                             names=["doc_id", "word", "times", "part"])
-
-    rows = documents.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(run, "doc_id long, word long, times long, part array<double>")
-    known = counts.where(F.col("count") < COMMON_SHARE * model.tokens).hint("shuffle_hash")
-    count, tokens = F.coalesce("count", F.lit(0)), max(model.tokens, 1)
-    unseen = np.log10(max(DISCOUNT * model.distinct, DISCOUNT) / tokens)
-    single = F.when(count > 0, F.log10((count - DISCOUNT) / tokens)).otherwise(float(unseen))
-    copies = F.count("part")
-    part = lambda i: F.coalesce(F.get("part", F.lit(i)), F.lit(0.0))
-    sums = rows.join(known, "word", "left").groupBy("doc_id").agg(
-        (F.sum(part(0)) / copies).cast("long").alias("n_tokens"),
-        ((F.sum(part(1)) + F.sum(F.when(count > 0, F.col("times")).otherwise(0))) / copies).cast("long").alias("n_known"),
-        ((F.sum(part(2)) + F.sum(F.col("times") * F.log10(count + 1))) / copies).alias("base"),
-        ((F.sum(part(3)) + F.sum(F.col("times") * single)) / copies).alias("score"),
+            ids = batch.column(0).to_numpy(zero_copy_only=False)
+            for block in _grams(batch.column(1)):
+                for size, grams in enumerate(block, 1):
+                    _, at, times = np.unique(grams.gram.view(np.uint64) ^ mix(grams.text.astype(np.uint64)), return_index=True, return_counts=True)
+                    at, times = at[order := np.argsort(at)], times[order]
+                    gram = grams.gram[at]
+                    single = times * (gram != START) if size == 1 else np.zeros_like(times)
+                    yield pa.RecordBatch.from_arrays([*map(pa.array, (ids[grams.text[at]], gram, times, single))],
+                                                     names=["doc_id", "gram", "times", "single"])
+
+    rows = documents.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(run, "doc_id long, gram long, times long, single long")
+    unseen = float(np.log10(max(DISCOUNT * model.distinct, DISCOUNT) / max(model.tokens, 1)))
+    copies = F.sum(F.when(F.col("gram") == START, F.col("times")))
+    weight = F.col("times") * (F.coalesce("arc", F.lit(0.0)) + F.coalesce("fail", F.lit(0.0)))
+    sums = rows.join(table.hint("shuffle_hash"), "gram", "left").groupBy("doc_id").agg(
+        (F.sum("single") / copies).cast("long").alias("n_tokens"),
+        (F.sum(F.when(F.col("count") > 0, F.col("single")).otherwise(0)) / copies).cast("long").alias("n_known"),
+        (F.sum(F.col("single") * F.log10(F.coalesce("count", F.lit(0)) + 1)) / copies).alias("base"),
+        (F.sum(F.when(F.col("arc").isNull(), F.col("single") * unseen).otherwise(weight)) / copies).alias("score"),
     )
     all_words = float(np.log10(model.tokens + model.distinct + 1))
     return sums.select("doc_id", "n_tokens", "n_known", (F.col("base") - F.col("n_tokens") * all_words).alias("base_score"), "score")

@@ -5,7 +5,6 @@ import random
 import re
 from collections import Counter
 
-import numpy as np
 import pyarrow as pa
 
 from catalog_engine.llm import chat, components, fingerprints, language_model, similar_sets
@@ -94,14 +93,34 @@ def test_language_model_scores(spark, documents):
     assert rows[0].score > rows[0].base_score
 
 
-def test_automaton_weights_sum_to_one(spark, documents):
-    """From every state, all common words together and the unknown ones have probability 1."""
-    model, _ = language_model.fit(documents(["b a b a c", "a b c", "c a a b"]).select("text"))
-    unseen = language_model.DISCOUNT * model.distinct / model.tokens
-    for state in range(len(model.fail) - 1):
-        start = model._replace(fail=[*model.fail[:-1], float(state)])
-        words = sum(10 ** language_model.walk([w], start) for w in range(len(model.common)))
-        assert np.isclose(words + unseen * 10 ** language_model.walk([-1], start), 1)
+def test_every_ngram_counts_and_chances_sum_to_one(spark, documents):
+    """Scores equal a plain model of all n-grams, and its chances after any context add up to 1."""
+    rng = random.Random(8)
+    texts = ["b a b a c", "a b c", "c a a b", "rare pair here", *(" ".join(rng.choices("defgh", k=3000)) for _ in range(9))]
+    followers = {}
+    tokens = lambda text: ["<", *text.split(), ">"]
+    for text in texts:
+        read = tokens(text)
+        for i in range(1, len(read)):
+            for size in range(min(i, language_model.ORDER - 1) + 1):
+                followers.setdefault(tuple(read[i - size : i]), Counter())[read[i]] += 1
+    known = followers[()]
+
+    def chance(context, word):
+        seen = followers.get(context)
+        if seen is None:
+            return chance(context[1:], word)
+        left = language_model.DISCOUNT * len(seen) / seen.total()
+        shorter = chance(context[1:], word) if context else word not in known
+        return max(seen[word] - language_model.DISCOUNT, 0) / seen.total() + left * shorter
+
+    for context in followers:
+        assert math.isclose(sum(chance(context, word) for word in [*known, "unseen"]), 1)
+    asked = ["rare pair here", "pair rare", "a b a unseen b", "", "d e f g"]
+    for row in language_model.score(documents(asked), *language_model.fit(documents(texts).select("text"))).collect():
+        read = tokens(asked[row.doc_id])
+        plain = sum(math.log10(chance(tuple(read[max(0, i - language_model.ORDER + 1) : i]), read[i])) for i in range(1, len(read)))
+        assert math.isclose(row.score, plain), asked[row.doc_id]
 
 
 def test_chat_turns_read_back(spark):
