@@ -6,8 +6,9 @@ subtracting a paragraph's own fingerprint inserts or deletes it without reading
 
 The vector has two parts. ``IDENTITY`` lanes hold random numbers drawn from the whole paragraph,
 summed modulo 2**64: equal sums mean equal multisets of paragraphs. ``PROFILE`` lanes, summed
-modulo 2**16, count the paragraph's runs of 16 bytes, each as +1 or -1 in a lane of its
-own choice, so that the cosine of two sums estimates how much text two documents share.
+modulo 2**32, count the paragraph's runs of 16 bytes, each as +1 or -1 in a lane of its
+own choice, so that the cosine of two sums estimates how much text two documents share. A
+shorter paragraph counts as one run. No text is long enough for a lane to overflow.
 
 Null and empty texts have no paragraphs and an all-zero fingerprint. Equal texts have equal
 fingerprints, in whichever row they stand.
@@ -28,7 +29,7 @@ from catalog_engine.llm.words import blocks, mix, text_bytes
 
 IDENTITY, PROFILE = 16, 256
 _RUN = 16
-_WIDTH = IDENTITY * 8 + PROFILE * 2
+_WIDTH = IDENTITY * 8 + PROFILE * 4
 _BYTE = np.random.default_rng(16).integers(0, 2**64, 256, dtype=np.uint64, endpoint=False)
 _LANE = np.random.default_rng(17).integers(0, 2**64, IDENTITY, dtype=np.uint64, endpoint=False)
 _BASE = 0xD6E8FEB86659FD93
@@ -43,6 +44,13 @@ def _runs(part: np.ndarray) -> np.ndarray:
     return mix(hashes)
 
 
+def _profile(hashes: np.ndarray, row: np.ndarray, count: int) -> np.ndarray:
+    """Profile lanes of ``count`` texts from the hashes of their runs."""
+    sign = 1 - 2 * ((hashes >> np.uint64(40)) & np.uint64(1)).astype(np.int64)
+    lane = (hashes % np.uint64(PROFILE)).astype(np.int64)
+    return np.bincount(row * PROFILE + lane, weights=sign, minlength=count * PROFILE).astype(np.int64)
+
+
 def fingerprints(column: pa.Array) -> np.ndarray:
     """One fingerprint per text, as a row of ``_WIDTH`` bytes: the identity lanes, then the profile."""
     raw, offsets = text_bytes(column)
@@ -57,13 +65,10 @@ def fingerprints(column: pa.Array) -> np.ndarray:
         new[1:] |= part[:-1] == 10
         feed = part == 10
         line = np.cumsum(new) + np.cumsum(feed)  # a line feed is in no run
+        profile = np.zeros(count * PROFILE, np.int64)
         if len(part) >= _RUN:
             whole = line[: 1 - _RUN] == line[_RUN - 1 :]
-            hashes, row = _runs(part)[whole], owner[: 1 - _RUN][whole]
-            sign = 1 - 2 * ((hashes >> np.uint64(40)) & np.uint64(1)).astype(np.int64)
-            lane = (hashes % np.uint64(PROFILE)).astype(np.int64)
-            profile = np.bincount(row * PROFILE + lane, weights=sign, minlength=count * PROFILE)
-            out[first:last, IDENTITY * 8 :] = profile.astype(np.int64).astype(np.uint16).reshape(count, -1).view(np.uint8)
+            profile += _profile(_runs(part)[whole], owner[: 1 - _RUN][whole], count)
         starts = np.flatnonzero(new)
         if len(starts):
             sizes = np.diff(np.append(starts, len(part)))
@@ -74,11 +79,15 @@ def fingerprints(column: pa.Array) -> np.ndarray:
             sums = np.add.reduceat(np.where(feed, np.uint64(0), _BYTE[part]) * np.multiply.accumulate(powers)[place], starts)
             feeds = np.add.reduceat(feed.astype(np.uint64), starts)[:, None]
             filled = (sizes.astype(np.uint64)[:, None] > feeds).astype(np.uint64)
+            length = sizes - feeds[:, 0].astype(np.int64)
+            short = (length > 0) & (length < _RUN)
+            profile += _profile(mix(sums[short]), owner[starts][short], count)
             # An empty line is a paragraph too: each line feed adds the same vector.
             lanes = filled * mix(mix(sums)[:, None] ^ _LANE) + feeds * _LANE
             texts = owner[starts]
             edge = np.flatnonzero(np.append(True, np.diff(texts) > 0))
             out[first:last][texts[edge], : IDENTITY * 8] = np.add.reduceat(lanes, edge, axis=0).view(np.uint8)
+        out[first:last, IDENTITY * 8 :] = profile.astype(np.uint32).reshape(count, -1).view(np.uint8)
     return out
 
 
@@ -87,14 +96,14 @@ def combine(one: np.ndarray, other: np.ndarray, sign: int = 1) -> np.ndarray:
     one, other = np.ascontiguousarray(one), np.ascontiguousarray(other)
     cut = IDENTITY * 8
     wide = [np.ascontiguousarray(x[..., :cut]).view(np.uint64) for x in (one, other)]
-    narrow = [np.ascontiguousarray(x[..., cut:]).view(np.uint16) for x in (one, other)]
+    narrow = [np.ascontiguousarray(x[..., cut:]).view(np.uint32) for x in (one, other)]
     add = np.add if sign > 0 else np.subtract
     return np.concatenate([add(*wide).view(np.uint8), add(*narrow).view(np.uint8)], axis=-1)
 
 
 def likeness(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """How much text each pair of fingerprints shares, 0 to 1; equal fingerprints give 1."""
-    a, b = (np.ascontiguousarray(x[:, IDENTITY * 8 :]).view(np.int16).astype(np.float64) for x in (one, other))
+    a, b = (np.ascontiguousarray(x[:, IDENTITY * 8 :]).view(np.int32).astype(np.float64) for x in (one, other))
     size = np.sqrt((a * a).sum(axis=1) * (b * b).sum(axis=1))
     cosine = np.clip((a * b).sum(axis=1) / np.where(size > 0, size, 1), 0, 1)
     return np.where((one == other).all(axis=1), 1.0, cosine)

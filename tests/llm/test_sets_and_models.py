@@ -67,6 +67,16 @@ def test_fingerprints_add_up():
     assert fingerprints.likeness(rows[:1], rows[4:5])[0] == 0
 
 
+def test_likeness_of_short_lines_and_of_many_repeats():
+    lines = [f"item {i}" for i in range(90)]
+    texts = ["\n".join(lines), "\n".join(lines[:60] + [f"other {i}" for i in range(30)]), "\n".join(f"new {i}" for i in range(90))]
+    repeated = "x" * 32_000
+    rows = fingerprints.fingerprints(pa.array([*texts, repeated, repeated + "x" * 2_000]))
+    assert 0.5 < fingerprints.likeness(rows[:1], rows[1:2])[0] < 0.85
+    assert fingerprints.likeness(rows[:1], rows[2:3])[0] < 0.3
+    assert fingerprints.likeness(rows[3:4], rows[4:5])[0] > 0.99
+
+
 def test_fingerprint_columns_take_null_and_clashing_names(spark):
     rows = spark.createDataFrame([(1, "ab", "old"), (2, None, None)], "doc_id long, text string, fingerprint string")
     marked = fingerprints.fingerprint(rows)
