@@ -20,14 +20,15 @@ from catalog_engine.llm.tables import bounded_sample, read_table, stored
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told, as they have no letters. Without any labelled document
-    to learn languages from, all stay."""
+    """Name the language of documents that have none given, and drop those whose language cannot be told, as they
+    have no letters. Without any labelled document to learn languages from, all stay as they are."""
     labelled = bounded_sample(docs.dropna(subset=["text", "lang"]), "doc_id", language_id.TRAINING_TEXTS)
     prototypes = language_id.fit_prototypes(labelled)
     if not prototypes:
         return docs
     found = language_id.identify(docs, prototypes)
-    return found.where(F.col("lang_pred") != language_id.UNDETERMINED).select(*docs.columns)
+    named = found.withColumn("lang", F.coalesce("lang", "lang_pred"))
+    return named.where(F.col("lang_pred") != language_id.UNDETERMINED).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
