@@ -4,8 +4,8 @@ Each stage is a function of the session, the documents that the stage before kep
 other tables. ``run`` writes what a stage returns to the shared folder and reads it again for the next one,
 so a lost executor never sends the work back by more than a stage.
 
-Documents have columns doc_id, text, lang, source and n_chars. Rows without an id leave at the second
-stage, and rows without text at the first. All other rows are kept unless a stage finds a reason not to.
+Documents have columns doc_id, text, lang, source and n_chars. Rows without text leave at
+the first stage. All other rows, also those without an id, are kept unless a stage finds a reason not to.
 """
 
 from __future__ import annotations
@@ -32,10 +32,14 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, the one with the smallest id."""
-    groups = similar_sets.near_duplicates(docs)
-    first = groups.where("component_id = doc_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """Keep one document of each group of near duplicates, the one with the smallest id. Rows without an id stay,
+    and so does each text of an id that stands for several."""
+    named = docs.where("doc_id IS NOT NULL")
+    groups = similar_sets.near_duplicates(named)
+    texts = named.groupBy("doc_id").agg(F.min(F.xxhash64("text")).alias("least"), F.max(F.xxhash64("text")).alias("most"))
+    kept = groups.where("component_id = doc_id").select("doc_id").union(texts.where("least < most").select("doc_id"))
+    one = named.join(kept.distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    return one.unionAll(docs.where("doc_id IS NULL"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

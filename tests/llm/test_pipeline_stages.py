@@ -11,3 +11,9 @@ def test_missing_languages_are_named(spark):
     rows = [(1, EN, "en", "a", 1), (2, DE, "de", "a", 1), (3, DE + " heraus", None, "a", 1), (4, "12 !", None, "a", 1)]
     kept = corpus_pipeline.keep_identified(spark, spark.createDataFrame(rows, COLUMNS), "")
     assert {row.doc_id: row.lang for row in kept.collect()} == {1: "en", 2: "de", 3: "de"}
+
+
+def test_no_text_is_lost_for_its_id(spark):
+    rows = [(1, EN, "en", "a", 1), (2, EN, "en", "a", 1), (3, EN, "en", "a", 1), (3, DE, "de", "a", 1), (3, DE, "de", "a", 1), (None, "no id", "en", "a", 1)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, COLUMNS), "")
+    assert sorted((row.doc_id or 0, row.text) for row in kept.collect()) == [(0, "no id"), (1, EN), (3, DE), (3, EN)]
