@@ -122,3 +122,31 @@ def test_words_are_weighted_by_all_documents(spark, monkeypatch):
     latent = decontaminate.fit(documents, spark.createDataFrame([(1, "Exam")], "item_id long, text string"))
     # An item of one word is as long as the word's weight.
     assert math.isclose(latent.least[0], decontaminate.LEAST_PART * math.log(100 / 10), rel_tol=1e-5)
+
+
+def test_items_of_common_words_count_only_as_copies(spark):
+    rng = random.Random(7)
+    common = "the of and to in is was that it for on are as with his they at be this from".split()
+    word = lambda: "".join(rng.choice("abcdefghijklmnop") for _ in range(6))
+    text = lambda n: " ".join(rng.choice(common) if i % 3 else word() for i in range(n))
+    items = [" ".join(rng.choice(common) for _ in range(18)) + ". " + "Is the was that of.", "\u2026", "\u2026 !"]
+    texts = [text(400) for _ in range(40)] + [f"{text(50)} {items[0]} {text(50)}", "\u2026 and so on"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontaminate.find_leaks(documents, decontaminate.fit(documents, benchmark)).collect()
+    assert {(row.doc_id, row.item_id) for row in found} == {(40, 0)}
+    none = spark.createDataFrame([], documents.schema)
+    assert decontaminate.find_leaks(none, decontaminate.fit(none, benchmark)).count() == 0
+
+
+def test_reworded_items_share_their_rare_words(spark):
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choice("abcdefghijklmnop") for _ in range(6))
+    rare, common = [word() for _ in range(12)], ["the", "of", "and", "to", "in", "is"] * 2
+    item = " ".join(w for pair in zip(common, rare) for w in pair) + ". Forty two."
+    kept = " ".join(w if i % 3 else word() for i, w in enumerate(rare)) + " so Forty two."  # no common word is left
+    lost = " ".join(f"{w} {word()}" for w in common) + ". Forty two."  # no rare word is left
+    texts = [f"{' '.join(common)} {word()} {' '.join(common)}" for _ in range(60)] + [f"{' '.join(common[:6])} {kept}", lost]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    latent = decontaminate.fit(documents, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert {row.doc_id for row in decontaminate.find_leaks(documents, latent).collect()} == {60}
