@@ -20,9 +20,10 @@ level  split on                                          combines with
 
 Each level is one ``posexplode(split(...))`` over the whole table, so a leaf
 row carries its position at every level (``p1`` .. ``p8``). A leaf is the one
-course mentioned by its fragment, with the department named by the two
-words before it (resolved against the department table) or the course's
-home department. Rendering and evaluation are folds from level 8 up to
+course mentioned by its fragment, with the department named by the words
+before it (resolved against the department table) or the course's home
+department. Longer names, such as "earth and planetary science", are made
+one word before the first split. Rendering and evaluation are folds from level 8 up to
 level 1, each a ``groupBy`` on the leaf path prefix; after one
 ``repartition`` on the course id the folds add no further shuffle.
 
@@ -54,6 +55,9 @@ WORD_SPLIT = r"[\s/()]"
 RANGE_FORM = r"^[a-z]*[0-9]+[a-z]*(?:-[a-z]*[0-9]+[a-z]*)+$"
 RANGE_TRIM = r"^[,.;()]+|[,.;()]+$"
 
+#: Department names are split like any text unless their spaces, slashes and commas are replaced by these.
+SEPARATORS, KEPT = " /,", "\x1c\x1d\x1e"
+
 _REGEX_SPECIAL = set(".^$*+?()[]{}|\\")
 
 
@@ -107,6 +111,21 @@ def department_names(categories: DataFrame) -> DataFrame:
     return names.groupBy("name").agg(F.min_by("short", "ord").alias("short"))
 
 
+def names_kept_whole(categories: DataFrame) -> list[str]:
+    """Names of departments that parsing would cut or only half read: those of three words or more, or with a slash or comma.
+    The department table has a row per department, so its names fit into the plan."""
+    names = department_names(categories).where(F.col("name").rlike(r"\S\s+\S+\s+\S|[/,]"))
+    return [row.name for row in names.select("name").orderBy(F.desc(F.length("name")), "name").collect()]
+
+
+def keep_names(text: Column, names: list[str]) -> Column:
+    """``text`` with each of ``names`` that stands directly before a course number made one word."""
+    for name in names:
+        whole = name.translate(str.maketrans(SEPARATORS, KEPT))
+        text = F.regexp_replace(text, rf"(?<![a-z0-9&]){_regex_literal(name)}(?=\s+[a-z]*[0-9])", whole)
+    return text
+
+
 def resolve_departments(pairs: DataFrame, names: DataFrame) -> DataFrame:
     """Add ``dept`` to rows with ``w2`` (two words before a course), ``w1``
     (the word before it) and ``home``: the short code named by ``w2``, else
@@ -164,9 +183,9 @@ def _connective_split(op: str) -> str:
     return _alternation([w for w, o in rules.CONNECTIVES if o == op])
 
 
-def clauses(texts: DataFrame, phrases=rules.MASK_PHRASES, marker=rules.MARKER) -> DataFrame:
-    """Levels 1 to 3: one row per clause (``p1``, ``p2``, ``p3``, ``clause``)."""
-    t = texts.withColumn("text", prepared_text(F.col("prereq"), phrases, marker))
+def clauses(texts: DataFrame, phrases=rules.MASK_PHRASES, marker=rules.MARKER, names: list[str] = []) -> DataFrame:
+    """Levels 1 to 3: one row per clause (``p1``, ``p2``, ``p3``, ``clause``). ``names`` are departments to keep whole."""
+    t = texts.withColumn("text", keep_names(prepared_text(F.col("prereq"), phrases, marker), names))
     s1 = t.select("*", F.posexplode(split_sentences_expr(F.col("text"))).alias("p1", "sentence"))
     s2 = s1.select("*", F.posexplode(F.split("sentence", r"; or\b", -1)).alias("p2", "part"))
     s3 = s2.select("*", F.posexplode(F.split("part", ";", -1)).alias("p3", "clause"))
@@ -308,10 +327,7 @@ def leaves(texts: DataFrame, categories: DataFrame, **kw) -> DataFrame:
     """The leaf table: one row per required course of each text, with its
     path ``p1`` .. ``p8``, ``list_op`` for level 4, ``dept``, ``code2`` and
     ``concurrent``."""
-    keyed = texts.withColumn("tkey", F.xxhash64("prereq"))
-    cand = leaf_candidates(fragments(keyed, **kw))
-    resolved = resolve_departments(cand, department_names(categories))
-    return resolved.select(
+    return department_words(texts, categories, **kw).select(
         "id", "prereq", "tkey", "home", *[F.col(p).cast("int").alias(p) for p in PATH],
         "list_op", "fragment", "dept", "code2", "concurrent", "named_dept", "source",
     )
@@ -464,22 +480,29 @@ def concurrent_marks(texts: DataFrame) -> DataFrame:
     )
 
 
+def text_words(text: Column) -> Column:
+    """The words of a text in lower case; parentheses end a word, and a slash is one."""
+    return F.filter(F.split(F.regexp_replace(F.lower(text), "/", " / "), r"[\s\p{Z}()]+", -1), lambda w: w != "")
+
+
+def course_tokens(texts: DataFrame) -> DataFrame:
+    """Every course token in whole texts (``texts`` of ``texts_with_home``): the text's ``words``, the token's place ``at``
+    among them from 0, and the ``token`` itself. Numbers of units are no tokens."""
+    placed = texts.select("id", "prereq", "home", text_words(F.col("prereq")).alias("words")).select("*", F.posexplode("words").alias("at", "word"))
+    return placed.withColumn("token", F.regexp_replace("word", "[.,;]+$", "")).where(
+        F.col("token").rlike("^[a-z]*[0-9]+[a-z]*(?:-[a-z]*[0-9]+[a-z]*)?$")
+        & ~F.coalesce(F.get("words", F.col("at") + 1).startswith("units"), F.lit(False)))
+
+
 def token_departments(texts: DataFrame, categories: DataFrame) -> DataFrame:
     """The department of every course token in whole texts (``texts`` of ``texts_with_home``).
 
-    One row per token: its place among the text's words from 1 (``word_pos``; a slash is a word), the ``token``, the
-    ``two`` words and the ``one`` word before it, NULL where there are none, and the ``short`` code they name. Numbers
-    of units are no tokens."""
-    spaced = F.regexp_replace(F.lower("prereq"), "/", " / ")
-    words = F.filter(F.split(spaced, r"[\s\p{Z}()]+", -1), lambda w: w != "")
-    placed = texts.select("id", "prereq", "home", words.alias("words")).select("*", F.posexplode("words").alias("at", "word"))
+    One row per token: its place among the text's words from 1 (``word_pos``), the ``token``, the ``two`` words and the
+    ``one`` word before it, NULL where there are none, and the ``short`` code they name."""
     before = lambda n: F.get("words", F.col("at") - n)
-    tokens = placed.withColumn("token", F.regexp_replace("word", "[.,;]+$", "")).where(
-        F.col("token").rlike("^[a-z]*[0-9]+[a-z]*(?:-[a-z]*[0-9]+[a-z]*)?$")
-        & ~F.coalesce(F.get("words", F.col("at") + 1).startswith("units"), F.lit(False)))
-    pairs = tokens.select("id", "prereq", "home", (F.col("at") + 1).alias("word_pos"), "token",
-                          F.when(F.col("at") > 1, F.concat(before(2), F.lit(" "), before(1))).alias("w2"),
-                          F.when(F.col("at") > 0, before(1)).alias("w1"))
+    pairs = course_tokens(texts).select("id", "prereq", "home", (F.col("at") + 1).alias("word_pos"), "token",
+                                        F.when(F.col("at") > 1, F.concat(before(2), F.lit(" "), before(1))).alias("w2"),
+                                        F.when(F.col("at") > 0, before(1)).alias("w1"))
     return resolve_departments(pairs, department_names(categories)).select(
         "id", "prereq", "word_pos", "token", F.col("w2").alias("two"), F.col("w1").alias("one"), F.col("dept").alias("short"))
 
@@ -507,9 +530,13 @@ def prune_requirements(leaf_rows: DataFrame) -> DataFrame:
 def department_words(texts: DataFrame, categories: DataFrame, **kw) -> DataFrame:
     """Every course leaf with the words before its token (``w2``, ``w1``)
     and the department they resolved to (``named_dept``, NULL when no
-    department name matched and the home department was used)."""
+    department name matched and the home department was used). A name of
+    three words or more counts as the one word before its token."""
     keyed = texts.withColumn("tkey", F.xxhash64("prereq"))
-    return resolve_departments(leaf_candidates(fragments(keyed, **kw)), department_names(categories))
+    names, whole = department_names(categories), F.translate("name", SEPARATORS, KEPT)
+    names = names.unionByName(names.where(whole != F.col("name")).select(whole.alias("name"), "short"))
+    found = resolve_departments(leaf_candidates(fragments(keyed, names=names_kept_whole(categories), **kw)), names)
+    return found.withColumns({name: F.translate(name, KEPT, SEPARATORS) for name in ("fragment", "w1", "w2")})
 
 
 #: Words that join courses and so never name a department.

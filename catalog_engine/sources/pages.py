@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from catalog_engine import rules
 from catalog_engine.functions.html import start_tag, without_comments_and_scripts
 from catalog_engine.operators.extract import directory_links
+from catalog_engine.sources import storage
 from catalog_engine.sources.tables import read_table
 
 
@@ -80,6 +81,21 @@ def page_version_diff(pages: DataFrame) -> DataFrame:
     )
 
 
+def saved_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """A crawl saved as one file per page, named ``<page_id>.html``: ``page_id``, ``html`` (the whole file, unchanged),
+    ``n_bytes`` and ``path``. It can stand in for the stored crawl wherever a job reads page_id and html.
+
+    Each file is read whole by one task. Spark passes over empty files, so these are listed and added.
+    A file with another name has no page_id."""
+    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.html").select(
+        F.col("value").alias("html"), F.col("_metadata.file_size").alias("n_bytes"), F.col("_metadata.file_path").alias("path"))
+    empty = [("", 0, path) for path in storage.empty_files(spark, f"{folder}/*.html")]
+    files = files.unionByName(spark.createDataFrame(empty, "html STRING, n_bytes BIGINT, path STRING"))
+    name = F.regexp_extract("path", r"([0-9]+)\.html$", 1)
+    return files.select(F.when(F.substring_index("path", "/", -1) == F.concat(name, F.lit(".html")), name.try_cast("bigint")).alias("page_id"),
+                        "html", "n_bytes", "path")
+
+
 def without_query(url: F.Column) -> F.Column:
     return F.regexp_replace(url, r"\?.*$", "")
 

@@ -46,3 +46,9 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     if found is None:
         return []
     return sorted(str(status.getPath().toString()) for status in found)
+
+
+def empty_files(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths of the files without content that match ``pattern``; Spark's own readers pass over these."""
+    fs, p = _fs_path(spark, pattern)
+    return sorted(str(status.getPath().toString()) for status in fs.globStatus(p) or [] if status.isFile() and not status.getLen())

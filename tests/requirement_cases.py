@@ -9,6 +9,8 @@ DEPARTMENTS = [
     (5, "physics", "physics", None),
     (6, "ethnic studies", "eth std", None),
     (7, "english", "english", None),
+    (8, "earth and planetary science", "earth sci", "eps"),
+    (9, "film/media, new", "film", None),
 ]
 
 CASES = [
@@ -45,5 +47,9 @@ CASES = [
     ("1a 1b", "math 1a"),
     ("1a then 1b", "None"),
     ("53 and 1a-1b or equivalent", "and[math 53][math 1a][math 1b]"),
+    ("earth and planetary science 50", "earth sci 50"),
+    ("53; or Earth and Planetary Science c50 and earth sci 3", "or[math 53][and[earth sci c50][earth sci 3]]"),
+    ("earth and planetary science, physics 7a", "physics 7a"),
+    ("film/media, new 5, 53, or 54", "or[film 5][math 53][math 54]"),
     ("2a-2b or 1a or 1b", "or[and[math 2a][math 2b]][math 1a][math 1b]"),
 ]
