@@ -23,7 +23,7 @@ from catalog_engine.functions.codes import (
     join_code,
     strip_one_prefix,
 )
-from catalog_engine.session import run_dir
+from catalog_engine.session import cut_lineage, run_dir
 from catalog_engine.sources.tables import Catalog, read_table
 
 RULE_ORDER = ["number", "prefix", "division_drop", "field_drop"]
@@ -205,6 +205,16 @@ def cascade_delete(catalog: Catalog, ids: DataFrame) -> Catalog:
 # --- the whole cleaning ---------------------------------------------------------
 
 
+#: Fields whose wordings are recoded.
+RECODED = ["level", "grading", "final"]
+
+
+def _entry(rule: Column | str, key: Column, before: Column, after: Column) -> Column:
+    """One entry of the change log."""
+    rule = F.lit(rule) if isinstance(rule, str) else rule
+    return F.struct(rule.alias("rule"), key.cast("bigint").alias("key"), before.cast("string").alias("before"), after.cast("string").alias("after"))
+
+
 @dataclass(frozen=True)
 class Cleaned:
     """Result of the cleaning: the new tables and what changed."""
@@ -225,6 +235,7 @@ def clean_catalog(
     strip_suffixes: list[str] = rules.STRIP_SUFFIXES,
     recodes=rules.FIELD_RECODES,
     drop_on_assigned: bool = False,
+    judge_once: bool = False,
 ) -> Cleaned:
     """Run all cleaning rules in order.
 
@@ -237,7 +248,8 @@ def clean_catalog(
     not exist, are removed; prerequisites are marked for review.
 
     With ``drop_on_assigned`` the third drop looks at the division after it was derived, so a
-    course whose last code gives it one is kept.
+    course whose last code gives it one is kept. ``judge_once`` stores the judged courses, for
+    callers that write more than one of the results.
     """
     courses, codes, prereqs = catalog.courses, catalog.course_codes, catalog.prereqs
     facts = code_facts(codes, numbers, match, drop_prefixes)
@@ -254,24 +266,19 @@ def clean_catalog(
         )
         .when(field_drop_condition(recodes), "field_drop")
     )
+    changed = ["division", *RECODED]
     judged = c.select(
-        "id",
+        *[n for n in courses.columns if n not in changed],
         reason.alias("drop_rule"),
-        F.col("division").alias("division_before"),
+        *[F.col(n).alias(f"{n}_before") for n in changed],
         assigned.alias("division"),
-        *[F.col(n).alias(f"{n}_before") for n in ("level", "grading", "final")],
-        *[recode(F.col(n), recodes.get(n, {})).alias(n) for n in ("level", "grading", "final")],
+        *[recode(F.col(n), recodes.get(n, {})).alias(n) for n in RECODED],
         F.coalesce(F.col("n_codes"), F.lit(0)).cast("int").alias("n_codes"),
     )
-
+    if judge_once:
+        judged = cut_lineage(judged)
     kept = judged.where(F.col("drop_rule").isNull())
-    dropped = judged.where(F.col("drop_rule").isNotNull())
 
-    new_courses = (
-        courses.drop("division", "level", "grading", "final")
-        .join(kept.select("id", "division", "level", "grading", "final"), "id", "inner")
-        .select(*courses.columns)
-    )
     kept_ids = kept.select("id")
     after_prefix = strip_one_prefix("code2", strip_prefixes)
     rewritten = codes.join(kept_ids, "id", "left_semi").select(
@@ -293,33 +300,18 @@ def clean_catalog(
         "id", "prereq", F.lit(True).alias("flag")
     )
 
-    null_text = F.lit(None).cast("string")
-    null_key = F.lit(None).cast("bigint")
-    log_parts = [
-        dropped.select("id", F.col("drop_rule").alias("rule"), null_key.alias("key"),
-                       null_text.alias("before"), null_text.alias("after")),
-        kept.where(F.col("division_before").isNull() & F.col("division").isNotNull()).select(
-            "id", F.lit("division").alias("rule"), null_key.alias("key"),
-            null_text.alias("before"), F.col("division").alias("after")),
-        rewritten.where(F.col("code2_raw") != F.col("code2_mid")).select(
-            "id", F.lit("strip_prefix").alias("rule"), F.col("course_code_id").alias("key"),
-            F.col("code2_raw").alias("before"), F.col("code2_mid").alias("after")),
-        rewritten.where(F.col("code2_mid") != F.col("code2")).select(
-            "id", F.lit("strip_suffix").alias("rule"), F.col("course_code_id").alias("key"),
-            F.col("code2_mid").alias("before"), F.col("code2").alias("after")),
-    ]
-    for name in ("level", "grading", "final"):
-        log_parts.append(
-            kept.where(~F.col(f"{name}_before").eqNullSafe(F.col(name))).select(
-                "id", F.lit(name).alias("rule"), null_key.alias("key"),
-                F.col(f"{name}_before").alias("before"), F.col(name).alias("after"))
-        )
-    change_log = log_parts[0]
-    for part in log_parts[1:]:
-        change_log = change_log.unionByName(part)
+    null = F.lit(None)
+    dropped = F.when(F.col("drop_rule").isNotNull(), F.array(_entry(F.col("drop_rule"), null, null, null)))
+    divided = F.when(F.col("division_before").isNull() & F.col("division").isNotNull(), _entry("division", null, null, F.col("division")))
+    recoded = [F.when(~F.col(f"{n}_before").eqNullSafe(F.col(n)), _entry(n, null, F.col(f"{n}_before"), F.col(n))) for n in RECODED]
+    of_courses = F.coalesce(dropped, F.array_compact(F.array(divided, *recoded)))
+    of_codes = F.array_compact(F.array(*(
+        F.when(F.col(old) != F.col(new), _entry(rule, F.col("course_code_id"), F.col(old), F.col(new)))
+        for rule, old, new in (("strip_prefix", "code2_raw", "code2_mid"), ("strip_suffix", "code2_mid", "code2")))))
+    logs = [rows.select("id", F.explode(entries).alias("entry")).select("id", "entry.*") for rows, entries in ((judged, of_courses), (rewritten, of_codes))]
 
     summary = kept.select("id", "division", "level", "grading", "final", "n_codes")
-    return Cleaned(Catalog(new_courses, new_codes, new_prereqs), change_log, summary)
+    return Cleaned(Catalog(kept.select(*courses.columns), new_codes, new_prereqs), logs[0].unionByName(logs[1]), summary)
 
 
 # --- jobs over a table folder ------------------------------------------------
@@ -376,7 +368,7 @@ def run_drop_exact_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_clean_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned code table. The cleaned courses and prerequisites and the change log are written beside it."""
-    cleaned, out = clean_catalog(Catalog.read(spark, folder)), run_dir(spark, "clean-catalog")
+    cleaned, out = clean_catalog(Catalog.read(spark, folder), judge_once=True), run_dir(spark, "clean-catalog")
     cleaned.catalog.write(out)
     cleaned.change_log.write.parquet(os.path.join(out, "change_log"))
     return spark.read.parquet(os.path.join(out, "course_codes"))

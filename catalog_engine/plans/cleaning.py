@@ -56,7 +56,7 @@ def catalog_cleaning(spark: SparkSession, raw: Catalog, out_dir: str) -> tuple[C
     The working copy is not written: it is the raw tables with every
     prerequisite pending, which the cleaning reads directly, so a run writes
     only its results and not a second copy of the catalog."""
-    cleaned = clean_catalog(working_copy(raw), drop_on_assigned=True)
+    cleaned = clean_catalog(working_copy(raw), drop_on_assigned=True, judge_once=True)
     staged, final = os.path.join(out_dir, "_staging"), os.path.join(out_dir, "cleaned")
     cleaned.catalog.write(staged)
     cleaned.change_log.write.parquet(os.path.join(staged, "change_log"))
