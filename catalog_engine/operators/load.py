@@ -59,15 +59,16 @@ def append_departments(existing: DataFrame, batch: DataFrame) -> DataFrame:
 # --- ordered acceptance ---------------------------------------------------------
 
 
-def accept_in_order(blocks: DataFrame, stored_codes: DataFrame) -> DataFrame:
+def accept_in_order(blocks: DataFrame, stored_codes: DataFrame, settled: bool = False) -> DataFrame:
     """Decide which blocks are new courses.
 
     ``blocks`` needs ``o`` (a struct giving arrival order, unique per block),
     ``own_code`` and ``listings`` (own code first, then also-listed codes).
     ``stored_codes`` has one column ``full_code``. Returns ``blocks`` with a
-    boolean ``accepted``.
+    boolean ``accepted``. ``settled`` says that reading ``blocks`` again costs little,
+    so that they are not stored once more.
     """
-    base = cut_lineage(blocks)
+    base = blocks if settled else cut_lineage(blocks)
     stored = stored_codes.select(F.col("full_code").alias("own_code")).distinct()
     undecided = cut_lineage(
         base.where(F.col("own_code").isNotNull())

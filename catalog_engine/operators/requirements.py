@@ -345,7 +345,13 @@ def _level_op(k: int) -> Column:
     return F.first("list_op", ignorenulls=True) if op is None else F.lit(op)
 
 
-def _render(node: Column) -> Column:
+def leaf_node() -> Column:
+    """A leaf row as a requirement of one course."""
+    label = leaf_label(F.col("dept"), F.col("code2"), F.col("concurrent"))
+    return F.struct(F.lit("leaf").alias("op"), F.array(label).alias("items"))
+
+
+def render_node(node: Column) -> Column:
     return F.when(node["op"] == "leaf", F.element_at(node["items"], 1)).otherwise(
         F.concat(
             node["op"],
@@ -356,12 +362,10 @@ def _render(node: Column) -> Column:
 
 def fold_requirements(leaf_rows: DataFrame, key: list[str] = ["id", "tkey"]) -> DataFrame:
     """Flat requirement per text: ``op`` ('leaf', 'and', 'or') and ``items``
-    (rendered children), folding from level 8 up to level 1."""
-    nodes = leaf_rows.repartition(*key[:1]).select(
-        *key, *PATH, "list_op",
-        F.struct(F.lit("leaf").alias("op"),
-                 F.array(leaf_label(F.col("dept"), F.col("code2"), F.col("concurrent"))).alias("items")).alias("node"),
-    )
+    (rendered children), folding from level 8 up to level 1. Rows may bring a
+    ``node`` of their own, a requirement that stands in the leaf's place."""
+    own = F.col("node") if "node" in leaf_rows.columns else leaf_node()
+    nodes = leaf_rows.repartition(*key[:1]).select(*key, *PATH, "list_op", own.alias("node"))
     for k in range(LEVELS, 0, -1):
         prefix = PATH[: k - 1]
         grouped = nodes.groupBy(*key, *prefix).agg(
@@ -374,7 +378,7 @@ def fold_requirements(leaf_rows: DataFrame, key: list[str] = ["id", "tkey"]) ->
             F.transform(
                 "children",
                 lambda c: F.when(c["node"]["op"] == F.col("level_op"), c["node"]["items"]).otherwise(
-                    F.array(_render(c["node"]))
+                    F.array(render_node(c["node"]))
                 ),
             )
         )
@@ -389,7 +393,7 @@ def fold_requirements(leaf_rows: DataFrame, key: list[str] = ["id", "tkey"]) ->
 def render_requirements(texts: DataFrame, leaf_rows: DataFrame) -> DataFrame:
     """Every text with its rendered requirement; ``None`` when empty."""
     folded = fold_requirements(leaf_rows)
-    rendered = folded.select("id", "tkey", _render(F.struct("op", "items")).alias("requirement"))
+    rendered = folded.select("id", "tkey", render_node(F.struct("op", "items")).alias("requirement"))
     keyed = texts.select("id", "prereq").distinct().withColumn("tkey", F.xxhash64("prereq"))
     return keyed.join(rendered, ["id", "tkey"], "left").select(
         "id", "prereq", F.coalesce("requirement", F.lit("None")).alias("requirement")

@@ -21,23 +21,15 @@ def page_scan(pages: DataFrame) -> DataFrame:
     ``fetched_at``, ties broken by the larger ``page_id``; ``n_fetches``
     counts every fetch of the url, failed ones included.
 
-    The winner is chosen by a partial aggregation on (url, fetched_at,
-    page_id) only, and the markup is then fetched with a join on ``page_id``,
-    so large page bodies are not carried through the aggregation.
+    One grouping on the small columns counts the fetches and picks the winner, and the
+    markup is then joined once on ``page_id``, so large page bodies are not
+    carried through the aggregation.
     """
-    counts = pages.groupBy("url").agg(F.count(F.lit(1)).cast("int").alias("n_fetches"))
-    latest = (
-        pages.where(has_html())
-        .groupBy("url")
-        .agg(F.max(F.struct("fetched_at", "page_id")).alias("v"))
-        .select("url", F.col("v.page_id").alias("page_id"))
-    )
+    latest = F.max(F.when(has_html(), F.struct("fetched_at", "page_id")))
+    picked = pages.groupBy("url").agg(F.count(F.lit(1)).cast("int").alias("n_fetches"), latest.alias("v")).where("v IS NOT NULL")
     bodies = pages.select("page_id", "html", "fetched_at")
-    return (
-        latest.join(bodies, "page_id")
-        .join(counts, "url")
-        .select("url", "page_id", "html", "n_fetches", "fetched_at")
-    )
+    return picked.select("url", "n_fetches", F.col("v.page_id").alias("page_id")).join(bodies, "page_id").select(
+        "url", "page_id", "html", "n_fetches", "fetched_at")
 
 
 def stale_pages(pages: DataFrame) -> DataFrame:
