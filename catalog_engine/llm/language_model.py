@@ -1,136 +1,194 @@
-"""Scores of texts under an n-gram model, a weighted automaton whose arcs are a distributed table.
+"""Scores of texts under an n-gram model, read as a weighted automaton from left to right.
 
 Tokens are words with A-Z in lower case, then one end per text. Every n-gram of up to ``ORDER`` tokens is counted,
-however rare. A context is a state of the automaton. Reading a word there takes its arc, or else the failure arcs to
-ever shorter contexts until one has the word. Chances are discounted counts, interpolated with those of the shorter context.
+however rare. A state of the automaton is a context that occurs in the corpus. Reading a word takes the state's arc
+for it, or else failure arcs to ever shorter contexts until one has the word. Chances are smoothed by a Dirichlet
+prior: each context's counts are joined by ``PRIOR`` tokens that follow the shorter context.
 
-An n-gram's ``arc`` is what its own arc adds to the path over its failure arcs, and ``fail`` is the weight of the
-failure arc of the state that it leads to. So a path's weight is a sum over the text's n-grams in any order: each document's n-grams are
-joined to the table and added up, and no machine holds the model.
+No machine holds the model. Texts are stored in blocks. Each block sends its distinct n-grams, with their counts in the
+texts to learn from, to buckets by hash. A bucket adds them up and answers with the totals in the order asked, from which each
+block builds the arcs that its own texts need. Words are told apart by 64 bits. Longer n-grams keep 40 bits beside
+their bucket, whose size does not grow, so about one in 500,000 takes another's count at any size of the corpus.
 
-Null and empty texts are one end. A document id that is repeated gets one row, and rows without an id get none.
+Every row gets its own score, also where an id is missing or repeated. Null and empty texts are one end.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalog_engine.llm.tables import fold, read_table, stored
-from catalog_engine.llm.words import mix, words
+from catalog_engine.llm.words import blocks, mix, text_bytes, words
 
 ORDER = 3
-DISCOUNT = 0.5
+PRIOR = 2.0
+BLOCK_BYTES = 8 << 20
 #: The end and the start of a text; no word has these hashes but by a chance of 2**-63.
 END, START = 7, 8
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+_LOW, _HIGH = np.uint64(40), np.uint64(24)
+_LISTS = ("words", "word_counts", "grams", "more", "counts")
 
 
-class Model(NamedTuple):
-    """The size of the corpus: all tokens, and the distinct ones."""
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of about ``BLOCK_BYTES`` of text each, with their documents as lists."""
+    for batch in batches:
+        for first, last in blocks(text_bytes(batch["text"])[1], BLOCK_BYTES):
+            part = batch.slice(first, last - first)
+            lists = [pa.ListArray.from_arrays(pa.array([0, last - first], pa.int32()), column) for column in part.columns]
+            yield pa.RecordBatch.from_arrays(lists, names=part.schema.names)
 
-    tokens: int
-    distinct: int
 
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[np.ndarray], list[np.ndarray]]:
+    """All tokens of some texts: the first token of each text (and the end), each token's text, and by size the hashes
+    of the n-grams that end at each token and whether there is one."""
+    hashes, lengths = [], []
+    for block in words(texts):
+        edges = np.column_stack((block.offsets[:-1], block.offsets[1:])).ravel()
+        hashes.append(np.insert(block.hashes, edges, np.tile(np.array([START, END], np.uint64), len(edges) // 2)))
+        lengths.append(np.diff(block.offsets) + 2)
+    lengths = np.concatenate(lengths)
+    first = np.concatenate(([0], np.cumsum(lengths)))
+    text = np.repeat(np.arange(len(lengths)), lengths)
+    sizes = [np.concatenate(hashes)]
+    place = np.arange(len(text)) - first[text]
+    for _ in range(1, ORDER):
+        longer = np.zeros_like(sizes[0])
+        longer[1:] = mix(sizes[-1][:-1] * _STEP + sizes[0][1:])
+        sizes.append(longer)
+    return first, text, sizes, [place >= size for size in range(ORDER)]
 
-class Grams(NamedTuple):
-    """The n-grams of one size in some texts: the text of each, its hash, and those of it less its last and its first token."""
 
-    text: np.ndarray
-    gram: np.ndarray
-    context: np.ndarray
-    suffix: np.ndarray
+def _bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    return (hashes >> _LOW) * np.uint64(buckets) >> _HIGH
 
 
-def _grams(column: pa.Array) -> Iterator[list[Grams]]:
-    """N-grams of a text column by size, one block of texts at a time. A text's start is in them as a token."""
-    for block in words(column):
-        count = block.last - block.first
-        edges = np.column_stack((block.offsets[:-1], block.offsets[1:])).ravel()
-        hashes = np.insert(block.hashes, edges, np.tile(np.array([START, END], np.uint64), count))
-        text = np.repeat(np.arange(block.first, block.last), np.diff(block.offsets) + 2)
-        none = np.zeros(len(hashes), np.int64)
-        found, last = [Grams(text, hashes.view(np.int64), none, none)], hashes
-        for size in range(2, ORDER + 1):
-            context, suffix = last[:-1], last[1:]
-            last = mix(context * _STEP + hashes[size - 1 :])
-            whole = text[size - 1 :] == text[: 1 - size]
-            found.append(Grams(text[size - 1 :][whole], *(x[whole].view(np.int64) for x in (last, context, suffix))))
-        yield found
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _keys(sizes: list[np.ndarray], whole: list[np.ndarray], buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the words and of the longer n-grams of a block, both in the order of their buckets."""
+    longer = np.concatenate([grams[there] for grams, there in zip(sizes[1:], whole[1:])])
+    return sizes[0], _bucket(longer, buckets) << _LOW | longer & np.uint64((1 << 40) - 1)
+
+
+def _packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Runs of an array as binary values."""
+    ends = (offsets * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def _unpacked(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """All values of a binary column in a row, and where each row's begin."""
+    parts = [np.frombuffer(value.as_buffer(), kind) for value in column]
+    return np.concatenate([np.zeros(0, kind), *parts]), np.cumsum([0, *map(len, parts)])
+
+
+def _ask(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Each block's distinct n-grams by bucket, with their counts in the texts to learn from."""
     for batch in batches:
-        for block in _grams(batch.column(0)):
-            for size, grams in enumerate(block, 1):
-                gram, at, count = np.unique(grams.gram, return_index=True, return_counts=True)
-                columns = np.full(len(gram), size), gram, grams.context[at], grams.suffix[at], count
-                yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=["size", "gram", "context", "suffix", "count"])
-
-
-def fit(texts: DataFrame) -> tuple[Model, DataFrame]:
-    """The size of a corpus (one column of texts) and its table (gram, count, arc, fail); only words have a count."""
-    rows = texts.mapInArrow(_count, "size long, gram long, context long, suffix long, count long")
-    once = [F.first(name).alias(name) for name in ("size", "context", "suffix")]
-    grams = stored(rows.groupBy("gram").agg(F.sum("count").alias("count"), *once))
-    single = grams.where((F.col("size") == 1) & (F.col("gram") != START))
-    model = Model(*single.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first())
-    level = single.select("gram", "count", ((F.col("count") - DISCOUNT) / max(model.tokens, 1)).alias("chance"))
-    no, zero = F.lit(None).cast("long").alias("count"), F.lit(0.0)
-    table = level.select("gram", "count", F.log10("chance").alias("arc"), zero.alias("fail"))
-    for size in range(2, ORDER + 1):
-        longer = grams.where(F.col("size") == size)
-        states = longer.groupBy("context").agg(F.sum("count").alias("seen"), (DISCOUNT * F.count("*") / F.sum("count")).alias("left"))
-        shorter = level.select(F.col("gram").alias("suffix"), F.col("chance").alias("shorter"))
-        chance = (F.col("count") - DISCOUNT) / F.col("seen") + F.col("left") * F.col("shorter")
-        level = longer.join(states, "context").join(shorter, "suffix").select("gram", chance.alias("chance"), (F.col("left") * F.col("shorter")).alias("failed"))
-        level = stored(level) if size < ORDER else level
-        table = table.unionAll(level.select("gram", no, F.log10(F.col("chance") / F.col("failed")), zero))
-        table = table.unionAll(states.select("context", no, zero, F.log10("left")))
-    return model, stored(table.groupBy("gram").agg(F.max("count").alias("count"), F.sum("arc").alias("arc"), F.sum("fail").alias("fail")))
-
-
-def score(documents: DataFrame, model: Model, table: DataFrame) -> DataFrame:
-    """(doc_id, n_tokens, n_known, base_score, score) of each document in ``documents`` (doc_id, text).
-
-    ``base_score`` is the log10 probability by single words with one added to each count."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each document's distinct n-grams, how often it has them, and how often as a single token."""
-        for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for block in _grams(batch.column(1)):
-                for size, grams in enumerate(block, 1):
-                    _, at, times = np.unique(grams.gram.view(np.uint64) ^ mix(grams.text.astype(np.uint64)), return_index=True, return_counts=True)
-                    at, times = at[order := np.argsort(at)], times[order]
-                    gram = grams.gram[at]
-                    single = times * (gram != START) if size == 1 else np.zeros_like(times)
-                    yield pa.RecordBatch.from_arrays([*map(pa.array, (ids[grams.text[at]], gram, times, single))],
-                                                     names=["doc_id", "gram", "times", "single"])
-
-    rows = documents.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(run, "doc_id long, gram long, times long, single long")
-    unseen = float(np.log10(max(DISCOUNT * model.distinct, DISCOUNT) / max(model.tokens, 1)))
-    copies = F.sum(F.when(F.col("gram") == START, F.col("times")))
-    weight = F.col("times") * (F.coalesce("arc", F.lit(0.0)) + F.coalesce("fail", F.lit(0.0)))
-    sums = rows.join(table.hint("shuffle_hash"), "gram", "left").groupBy("doc_id").agg(
-        (F.sum("single") / copies).cast("long").alias("n_tokens"),
-        (F.sum(F.when(F.col("count") > 0, F.col("single")).otherwise(0)) / copies).cast("long").alias("n_known"),
-        (F.sum(F.col("single") * F.log10(F.coalesce("count", F.lit(0)) + 1)) / copies).alias("base"),
-        (F.sum(F.when(F.col("arc").isNull(), F.col("single") * unseen).otherwise(weight)) / copies).alias("score"),
-    )
-    all_words = float(np.log10(model.tokens + model.distinct + 1))
-    return sums.select("doc_id", "n_tokens", "n_known", (F.col("base") - F.col("n_tokens") * all_words).alias("base_score"), "score")
+        for row in range(len(batch)):
+            _, text, sizes, whole = _tokens(batch["text"][row].values)
+            learned = batch["learn"][row].values.to_numpy(zero_copy_only=False).astype(bool)[text]
+            taken = learned, np.concatenate([learned[there] for there in whole[1:]])
+            found = []
+            for keys, learn in zip(_keys(sizes, whole, buckets), taken):
+                distinct, at = np.unique(keys, return_inverse=True)
+                found.append((distinct, np.bincount(at, learn, len(distinct)).astype(np.int32)))
+            (single, single_counts), (longer, counts) = found
+            bounds = np.arange(buckets + 1, dtype=np.uint64)
+            of_words = np.searchsorted(_bucket(single, buckets), bounds)
+            of_longer = np.searchsorted(longer >> _LOW, bounds)
+            low = longer.astype(np.uint32), (longer >> np.uint64(32)).astype(np.uint8)
+            lists = [_packed(x, of_words) for x in (single, single_counts)] + [_packed(x, of_longer) for x in (*low, counts)]
+            block = pa.array(np.full(buckets, batch["block"][row].as_py()))
+            yield pa.RecordBatch.from_arrays([pa.array(bounds[:-1].astype(np.int64)), block, *lists], names=["bucket", "block", *_LISTS])
+
+
+def _add_up(asked: pa.Table) -> pa.Table:
+    """The answers of one bucket: totals of what each block asks for, and the bucket's own tokens and distinct ones."""
+    single, of_words = _unpacked(asked["words"], np.uint64)
+    low, of_longer = _unpacked(asked["grams"], np.uint32)
+    longer = _unpacked(asked["more"], np.uint8)[0].astype(np.uint64) << np.uint64(32) | low
+    answers = []
+    for keys, name, offsets in ((single, "word_counts", of_words), (longer, "counts", of_longer)):
+        distinct, at = np.unique(keys, return_inverse=True)
+        totals = np.bincount(at, _unpacked(asked[name], np.int32)[0], len(distinct)).astype(np.int64)
+        answers.append(_packed(totals[at], offsets))
+        if name == "word_counts":
+            known = totals[distinct != START]
+    once = np.arange(len(asked)) == 0
+    sums = pa.array(once * known.sum()), pa.array(once * np.count_nonzero(known))
+    return pa.table([asked["bucket"], asked["block"], *answers, *sums], names=["bucket", "block", "word_counts", "counts", "tokens", "distinct"])
+
+
+def _walk(arcs: list[list[float]], known: list[list[bool]], fails: list[list[float]]) -> float:
+    """The weight of a text's path. By size of the state, the lists hold each word's arc, whether there is one, and the failure arc."""
+    total, state = 0.0, 1
+    for at in range(len(arcs[0])):
+        while state and not known[state][at]:
+            total += fails[state][at]
+            state -= 1
+        total += arcs[state][at]
+        if state < ORDER - 1:
+            state += 1
+    return total
+
+
+def _score(block: pa.Table, answers: pa.Table, buckets: int, tokens: int, distinct: int) -> pa.Table:
+    """Scores of the documents of one block."""
+    answers = answers.sort_by("bucket")
+    ids, texts = (block[name].combine_chunks().flatten() for name in ("doc_id", "text"))
+    first, text, sizes, whole = _tokens(texts)
+    totals = [_unpacked(answers[name], np.int64)[0][np.unique(keys, return_inverse=True)[1]]
+              for name, keys in zip(("word_counts", "counts"), _keys(sizes, whole, buckets))]
+    counts, used = [totals[0]], 0
+    for there in whole[1:]:
+        counts.append(np.zeros_like(totals[0]))
+        counts[-1][there] = totals[1][used : (used := used + np.count_nonzero(there))]
+    chance = (counts[0] + 1) / (tokens + distinct + 1)
+    read = whole[1]  # all tokens but the starts
+    base = np.log10(chance)
+    arcs, fails = [base], [np.zeros_like(base)]
+    for size in range(1, ORDER):
+        seen = np.concatenate(([0], counts[size - 1][:-1])) * whole[size]
+        chance = (counts[size] + PRIOR * chance) / (seen + PRIOR)
+        arcs.append(np.log10(chance))
+        fails.append(np.log10(PRIOR / (seen + PRIOR)))
+    known = [count > 0 for count in counts]
+    scores = []
+    for begin, end in zip(first[:-1] + 1, first[1:]):
+        scores.append(_walk(*([column[begin:end].tolist() for column in part] for part in (arcs, known, fails))))
+    sums = partial(np.bincount, text, minlength=len(ids))
+    columns = ids, np.diff(first) - 1, sums(read & known[0]).astype(np.int64), sums(base * read), np.array(scores)
+    return pa.table([*columns], names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
+
+
+def score(documents: DataFrame, learn: Column) -> DataFrame:
+    """(doc_id, n_tokens, n_known, train_tokens, base_score, score) of each row of ``documents`` (doc_id, text).
+
+    ``learn`` tells which rows the model learns from. ``score`` is the log10 probability of the text, ``base_score`` that by single words with one added to each count."""
+    rows = documents.select(F.col("doc_id").cast("long"), "text", F.coalesce(learn, F.lit(False)).alias("learn"))
+    cut = rows.mapInArrow(_cut, "doc_id array<long>, text array<string>, learn array<boolean>")
+    texts = stored(cut.withColumn("block", F.monotonically_increasing_id()))
+    buckets = max(texts.count(), 1)
+    asked = texts.select("block", "text", "learn").mapInArrow(
+        partial(_ask, buckets=buckets), "bucket long, block long, " + ", ".join(f"{name} binary" for name in _LISTS))
+    answers = stored(asked.groupBy("bucket").applyInArrow(
+        _add_up, "bucket long, block long, word_counts binary, counts binary, tokens long, distinct long"))
+    tokens, distinct = answers.agg(*(F.coalesce(F.sum(name), F.lit(0)) for name in ("tokens", "distinct"))).first()
+    replies = answers.select("bucket", "block", "word_counts", "counts").groupBy("block")
+    run = lambda block, found: _score(block, found, buckets, tokens, distinct)
+    scores = texts.select("block", "doc_id", "text").groupBy("block").cogroup(replies).applyInArrow(
+        run, "doc_id long, n_tokens long, n_known long, base_score double, score double")
+    return scores.withColumn("train_tokens", F.lit(tokens).cast("long"))
 
 
 def run_document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probability of every document under a model of the documents outside the held-out fold 2 of 7."""
-    documents = read_table(spark, folder, "documents").select("doc_id", "text")
-    model, counts = fit(documents.where(fold(F.col("doc_id"), 7) != 2).select("text"))
-    return score(documents, model, counts).select(
-        "doc_id", (fold(F.col("doc_id"), 7) == 2).alias("held_out"), "n_tokens", "n_known",
-        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+    held_out = fold(F.col("doc_id"), 7) == 2
+    return score(read_table(spark, folder, "documents"), ~held_out).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

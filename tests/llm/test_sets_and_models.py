@@ -6,6 +6,8 @@ import re
 from collections import Counter
 
 import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
 
 from catalog_engine.llm import chat, components, fingerprints, language_model, similar_sets
 
@@ -86,25 +88,29 @@ def test_fingerprint_columns_take_null_and_clashing_names(spark):
 
 def test_language_model_scores(spark, documents):
     texts = ["the cat sat", "The cat ran", "the cat sat on the mat", "", None, "a\tdog"] * 3
-    model, counts = language_model.fit(documents(texts).select("text"))
     known = Counter()
     tokens = lambda text: [*re.findall(BLANKS, (text or "").lower()), None]
     for text in texts:
         known.update(tokens(text))
     total, distinct = sum(known.values()), len(known)
     asked = ["the cat sat", "cat the zebra zebra", None, "x " * 3000]
-    repeated = documents(asked).unionByName(documents(asked).limit(2)).unionByName(documents(["x"]).selectExpr("CAST(NULL AS BIGINT) AS doc_id", "text"))
-    rows = {row.doc_id: row for row in language_model.score(repeated, model, counts).collect()}
-    assert rows.keys() == {0, 1, 2, 3}
+    learned = documents(texts).selectExpr("doc_id + 100 AS doc_id", "text")
+    repeated = learned.unionByName(documents(asked)).unionByName(documents(asked).limit(2)).unionByName(documents(["x"]).selectExpr("CAST(NULL AS BIGINT) AS doc_id", "text"))
+    found = language_model.score(repeated, F.col("doc_id") >= 100).collect()
+    assert Counter(row.doc_id for row in found if (row.doc_id or 0) < 100) == {0: 2, 1: 2, 2: 1, 3: 1, None: 1}
+    rows = {row.doc_id: row for row in found}
     for i, text in enumerate(asked):
         base = sum(math.log10((known[t] + 1) / (total + distinct + 1)) for t in tokens(text))
         assert math.isclose(rows[i].base_score, base) and rows[i].n_tokens == len(tokens(text))
-        assert rows[i].n_known == sum(known[t] > 0 for t in tokens(text))
+        assert rows[i].n_known == sum(known[t] > 0 for t in tokens(text)) and rows[i].train_tokens == total
     assert rows[0].score > rows[0].base_score
+    assert language_model.score(documents(texts).limit(0), F.lit(True)).count() == 0
+    assert {row.train_tokens for row in language_model.score(documents(texts), F.lit(None).cast("boolean")).collect()} == {0}
 
 
-def test_every_ngram_counts_and_chances_sum_to_one(spark, documents):
-    """Scores equal a plain model of all n-grams, and its chances after any context add up to 1."""
+@pytest.mark.parametrize("blocks", [1, 5])
+def test_every_ngram_counts_and_chances_sum_to_one(spark, documents, blocks):
+    """Scores equal a plain model of all n-grams, also over many blocks, and its chances after any context add up to 1."""
     rng = random.Random(8)
     texts = ["b a b a c", "a b c", "c a a b", "rare pair here", *(" ".join(rng.choices("defgh", k=3000)) for _ in range(9))]
     followers = {}
@@ -117,20 +123,19 @@ def test_every_ngram_counts_and_chances_sum_to_one(spark, documents):
     known = followers[()]
 
     def chance(context, word):
-        seen = followers.get(context)
-        if seen is None:
-            return chance(context[1:], word)
-        left = language_model.DISCOUNT * len(seen) / seen.total()
-        shorter = chance(context[1:], word) if context else word not in known
-        return max(seen[word] - language_model.DISCOUNT, 0) / seen.total() + left * shorter
+        seen = followers.get(context, Counter())
+        if not context:
+            return (seen[word] + 1) / (seen.total() + len(seen) + 1)
+        return (seen[word] + language_model.PRIOR * chance(context[1:], word)) / (seen.total() + language_model.PRIOR)
 
     for context in followers:
         assert math.isclose(sum(chance(context, word) for word in [*known, "unseen"]), 1)
     asked = ["rare pair here", "pair rare", "a b a unseen b", "", "d e f g"]
-    for row in language_model.score(documents(asked), *language_model.fit(documents(texts).select("text"))).collect():
-        read = tokens(asked[row.doc_id])
+    rows = documents([*asked, *texts]).repartition(blocks)
+    for row in language_model.score(rows, F.col("doc_id") >= len(asked)).collect():
+        read = tokens([*asked, *texts][row.doc_id])
         plain = sum(math.log10(chance(tuple(read[max(0, i - language_model.ORDER + 1) : i]), read[i])) for i in range(1, len(read)))
-        assert math.isclose(row.score, plain), asked[row.doc_id]
+        assert math.isclose(row.score, plain), row.doc_id
 
 
 def test_chat_turns_read_back(spark):
