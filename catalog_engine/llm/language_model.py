@@ -178,7 +178,7 @@ def score(documents: DataFrame, learn: Column) -> DataFrame:
     asked = texts.select("block", "text", "learn").mapInArrow(
         partial(_ask, buckets=buckets), "bucket long, block long, " + ", ".join(f"{name} binary" for name in _LISTS))
     answers = stored(asked.groupBy("bucket").applyInArrow(
-        _add_up, "bucket long, block long, word_counts binary, counts binary, tokens long, distinct long"))
+        _add_up, "bucket long, block long, word_counts binary, counts binary, tokens long, distinct long"), drop_shuffles=True)
     tokens, distinct = answers.agg(*(F.coalesce(F.sum(name), F.lit(0)) for name in ("tokens", "distinct"))).first()
     replies = answers.select("bucket", "block", "word_counts", "counts").groupBy("block")
     run = lambda block, found: _score(block, found, buckets, tokens, distinct)

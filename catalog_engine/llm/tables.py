@@ -8,6 +8,8 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from catalog_engine.session import run_dir
 
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -36,9 +38,18 @@ def with_fields(df: DataFrame, **types: DataType) -> StructType:
     return StructType([*df.schema.fields, *(StructField(name, kind) for name, kind in types.items())])
 
 
-def stored(df: DataFrame) -> DataFrame:
+def stored(df: DataFrame, drop_shuffles: bool = False) -> DataFrame:
     """``df`` written to the cluster's shared folder and read back, so that no later step runs it again
-    and a lost executor costs no more than its own tasks."""
-    path = run_dir(df.sparkSession, "llm")
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    and a lost executor costs no more than its own tasks.
+
+    ``drop_shuffles`` frees the executors' disks of the write's shuffle files as soon as it is done.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, "llm")
+    before = spark.conf.get(_DROP_SHUFFLES)
+    spark.conf.set(_DROP_SHUFFLES, drop_shuffles or before)
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_DROP_SHUFFLES, before)
+    return spark.read.parquet(path)
