@@ -5,9 +5,9 @@ however rare. A state of the automaton is a context that occurs in the corpus. R
 for it, or else failure arcs to ever shorter contexts until one has the word. Chances are smoothed by a Dirichlet
 prior: each context's counts are joined by ``PRIOR`` tokens that follow the shorter context.
 
-No machine holds the model. Texts are stored in blocks. Each block sends its distinct n-grams, with their counts in the
-texts to learn from, to buckets by hash. A bucket adds them up and answers with the totals in the order asked, from which each
-block builds the arcs that its own texts need. Words are told apart by 64 bits. Longer n-grams keep 40 bits beside
+No machine holds the model. Texts are stored in blocks. One size of n-gram after the other, each block sends its distinct ones,
+with their counts in the texts to learn from, to buckets by hash. A bucket adds them up and answers with the totals in the order
+asked, from which each block builds the arcs that its own texts need. Words are told apart by 64 bits. Longer n-grams keep 40 bits beside
 their bucket, whose size does not grow, so about one in 500,000 takes another's count at any size of the corpus.
 
 Every row gets its own score, also where an id is missing or repeated. Null and empty texts are one end.
@@ -16,10 +16,11 @@ Every row gets its own score, also where an id is missing or repeated. Null and
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,12 +29,12 @@ from catalog_engine.llm.words import blocks, mix, text_bytes, words
 
 ORDER = 3
 PRIOR = 2.0
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 #: The end and the start of a text; no word has these hashes but by a chance of 2**-63.
 END, START = 7, 8
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _LOW, _HIGH = np.uint64(40), np.uint64(24)
-_LISTS = ("words", "word_counts", "grams", "more", "counts")
+_ANSWER = "size long, bucket long, block long, totals binary, tokens long, distinct long"
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,7 +46,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(lists, names=part.schema.names)
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[np.ndarray], list[np.ndarray]]:
+def _tokens(texts: pa.Array, longest: int = ORDER) -> tuple[np.ndarray, np.ndarray, list[np.ndarray], list[np.ndarray]]:
     """All tokens of some texts: the first token of each text (and the end), each token's text, and by size the hashes
     of the n-grams that end at each token and whether there is one."""
     hashes, lengths = [], []
@@ -57,22 +58,26 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[np.ndarray],
     first = np.concatenate(([0], np.cumsum(lengths)))
     text = np.repeat(np.arange(len(lengths)), lengths)
     sizes = [np.concatenate(hashes)]
-    place = np.arange(len(text)) - first[text]
-    for _ in range(1, ORDER):
+    for _ in range(1, longest):
         longer = np.zeros_like(sizes[0])
         longer[1:] = mix(sizes[-1][:-1] * _STEP + sizes[0][1:])
         sizes.append(longer)
-    return first, text, sizes, [place >= size for size in range(ORDER)]
+    place = np.arange(len(text)) - first[text]
+    return first, text, sizes, [place >= size for size in range(longest)]
 
 
-def _bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
+def _buckets(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return (hashes >> _LOW) * np.uint64(buckets) >> _HIGH
 
 
-def _keys(sizes: list[np.ndarray], whole: list[np.ndarray], buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the words and of the longer n-grams of a block, both in the order of their buckets."""
-    longer = np.concatenate([grams[there] for grams, there in zip(sizes[1:], whole[1:])])
-    return sizes[0], _bucket(longer, buckets) << _LOW | longer & np.uint64((1 << 40) - 1)
+def _keys(grams: np.ndarray, size: int, buckets: int) -> np.ndarray:
+    """What tells n-grams apart, in the order of their buckets."""
+    return grams if size == 1 else _buckets(grams, buckets) << _LOW | grams & np.uint64((1 << 40) - 1)
+
+
+def _high(size: int) -> type:
+    """The type of a key's part above 32 bits."""
+    return np.uint32 if size == 1 else np.uint8
 
 
 def _packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -83,46 +88,37 @@ def _packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 def _unpacked(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
     """All values of a binary column in a row, and where each row's begin."""
-    parts = [np.frombuffer(value.as_buffer(), kind) for value in column]
-    return np.concatenate([np.zeros(0, kind), *parts]), np.cumsum([0, *map(len, parts)])
+    column = pa.concat_arrays(column.chunks)
+    _, ends, data = column.buffers()
+    ends = np.frombuffer(ends, np.int32)[column.offset : column.offset + len(column) + 1]
+    values = np.frombuffer(data, np.uint8)[ends[0] : ends[-1]] if data else np.zeros(0, np.uint8)
+    return values.view(kind), (ends - ends[0]) // np.dtype(kind).itemsize
 
 
-def _ask(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    """Each block's distinct n-grams by bucket, with their counts in the texts to learn from."""
+def _ask(batches: Iterator[pa.RecordBatch], size: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Each block's distinct n-grams of one size by bucket, with their counts in the texts to learn from."""
+    bounds = np.arange(buckets + 1, dtype=np.uint64)
     for batch in batches:
         for row in range(len(batch)):
-            _, text, sizes, whole = _tokens(batch["text"][row].values)
-            learned = batch["learn"][row].values.to_numpy(zero_copy_only=False).astype(bool)[text]
-            taken = learned, np.concatenate([learned[there] for there in whole[1:]])
-            found = []
-            for keys, learn in zip(_keys(sizes, whole, buckets), taken):
-                distinct, at = np.unique(keys, return_inverse=True)
-                found.append((distinct, np.bincount(at, learn, len(distinct)).astype(np.int32)))
-            (single, single_counts), (longer, counts) = found
-            bounds = np.arange(buckets + 1, dtype=np.uint64)
-            of_words = np.searchsorted(_bucket(single, buckets), bounds)
-            of_longer = np.searchsorted(longer >> _LOW, bounds)
-            low = longer.astype(np.uint32), (longer >> np.uint64(32)).astype(np.uint8)
-            lists = [_packed(x, of_words) for x in (single, single_counts)] + [_packed(x, of_longer) for x in (*low, counts)]
+            _, text, sizes, whole = _tokens(batch["text"][row].values, size)
+            learned = batch["learn"][row].values.to_numpy(zero_copy_only=False).astype(bool)[text][whole[-1]]
+            keys, at = np.unique(_keys(sizes[-1][whole[-1]], size, buckets), return_inverse=True)
+            counts = np.bincount(at, learned, len(keys)).astype(np.int32)
+            offsets = np.searchsorted(_buckets(keys, buckets) if size == 1 else keys >> _LOW, bounds)
+            lists = keys.astype(np.uint32), (keys >> np.uint64(32)).astype(_high(size)), counts
             block = pa.array(np.full(buckets, batch["block"][row].as_py()))
-            yield pa.RecordBatch.from_arrays([pa.array(bounds[:-1].astype(np.int64)), block, *lists], names=["bucket", "block", *_LISTS])
+            yield pa.RecordBatch.from_arrays([pa.array(bounds[:-1].astype(np.int64)), block, *(_packed(x, offsets) for x in lists)],
+                                             names=["bucket", "block", "low", "high", "counts"])
 
 
-def _add_up(asked: pa.Table) -> pa.Table:
+def _add_up(asked: pa.Table, size: int) -> pa.Table:
     """The answers of one bucket: totals of what each block asks for, and the bucket's own tokens and distinct ones."""
-    single, of_words = _unpacked(asked["words"], np.uint64)
-    low, of_longer = _unpacked(asked["grams"], np.uint32)
-    longer = _unpacked(asked["more"], np.uint8)[0].astype(np.uint64) << np.uint64(32) | low
-    answers = []
-    for keys, name, offsets in ((single, "word_counts", of_words), (longer, "counts", of_longer)):
-        distinct, at = np.unique(keys, return_inverse=True)
-        totals = np.bincount(at, _unpacked(asked[name], np.int32)[0], len(distinct)).astype(np.int64)
-        answers.append(_packed(totals[at], offsets))
-        if name == "word_counts":
-            known = totals[distinct != START]
-    once = np.arange(len(asked)) == 0
-    sums = pa.array(once * known.sum()), pa.array(once * np.count_nonzero(known))
-    return pa.table([asked["bucket"], asked["block"], *answers, *sums], names=["bucket", "block", "word_counts", "counts", "tokens", "distinct"])
+    low, offsets = _unpacked(asked["low"], np.uint32)
+    keys, at = np.unique(_unpacked(asked["high"], _high(size))[0].astype(np.uint64) << np.uint64(32) | low, return_inverse=True)
+    totals = np.bincount(at, _unpacked(asked["counts"], np.int32)[0], len(keys)).astype(np.int64)
+    known, once = totals[keys != START], np.arange(len(asked)) == 0
+    columns = np.full(len(asked), size), asked["bucket"], asked["block"], _packed(totals[at], offsets), once * known.sum(), once * np.count_nonzero(known)
+    return pa.table([*columns], names=["size", "bucket", "block", "totals", "tokens", "distinct"])
 
 
 def _walk(arcs: list[list[float]], known: list[list[bool]], fails: list[list[float]]) -> float:
@@ -140,15 +136,13 @@ def _walk(arcs: list[list[float]], known: list[list[bool]], fails: list[list[flo
 
 def _score(block: pa.Table, answers: pa.Table, buckets: int, tokens: int, distinct: int) -> pa.Table:
     """Scores of the documents of one block."""
-    answers = answers.sort_by("bucket")
     ids, texts = (block[name].combine_chunks().flatten() for name in ("doc_id", "text"))
     first, text, sizes, whole = _tokens(texts)
-    totals = [_unpacked(answers[name], np.int64)[0][np.unique(keys, return_inverse=True)[1]]
-              for name, keys in zip(("word_counts", "counts"), _keys(sizes, whole, buckets))]
-    counts, used = [totals[0]], 0
-    for there in whole[1:]:
-        counts.append(np.zeros_like(totals[0]))
-        counts[-1][there] = totals[1][used : (used := used + np.count_nonzero(there))]
+    counts = []
+    for size, there in enumerate(whole, 1):
+        totals, _ = _unpacked(answers.filter(pc.field("size") == size).sort_by("bucket")["totals"], np.int64)
+        counts.append(np.zeros(len(text), np.int64))
+        counts[-1][there] = totals[np.unique(_keys(sizes[size - 1][there], size, buckets), return_inverse=True)[1]]
     chance = (counts[0] + 1) / (tokens + distinct + 1)
     read = whole[1]  # all tokens but the starts
     base = np.log10(chance)
@@ -167,20 +161,25 @@ def _score(block: pa.Table, answers: pa.Table, buckets: int, tokens: int, distin
     return pa.table([*columns], names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
 
+def _totals(texts: DataFrame, size: int, buckets: int) -> DataFrame:
+    """How often the corpus has the n-grams of one size that each block holds."""
+    asked = texts.select("block", "text", "learn").mapInArrow(
+        partial(_ask, size=size, buckets=buckets), "bucket long, block long, low binary, high binary, counts binary")
+    found = asked.groupBy("bucket").applyInArrow(lambda rows: _add_up(rows, size), _ANSWER)
+    return stored(found, drop_shuffles=True, codec="zstd")
+
+
 def score(documents: DataFrame, learn: Column) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) of each row of ``documents`` (doc_id, text).
 
     ``learn`` tells which rows the model learns from. ``score`` is the log10 probability of the text, ``base_score`` that by single words with one added to each count."""
     rows = documents.select(F.col("doc_id").cast("long"), "text", F.coalesce(learn, F.lit(False)).alias("learn"))
     cut = rows.mapInArrow(_cut, "doc_id array<long>, text array<string>, learn array<boolean>")
-    texts = stored(cut.withColumn("block", F.monotonically_increasing_id()))
-    buckets = max(texts.count(), 1)
-    asked = texts.select("block", "text", "learn").mapInArrow(
-        partial(_ask, buckets=buckets), "bucket long, block long, " + ", ".join(f"{name} binary" for name in _LISTS))
-    answers = stored(asked.groupBy("bucket").applyInArrow(
-        _add_up, "bucket long, block long, word_counts binary, counts binary, tokens long, distinct long"), drop_shuffles=True)
-    tokens, distinct = answers.agg(*(F.coalesce(F.sum(name), F.lit(0)) for name in ("tokens", "distinct"))).first()
-    replies = answers.select("bucket", "block", "word_counts", "counts").groupBy("block")
+    texts = stored(cut.withColumn("block", F.monotonically_increasing_id()), codec="zstd")
+    buckets = texts.count() // 2 + 1
+    answers = [_totals(texts, size, buckets) for size in range(1, ORDER + 1)]
+    tokens, distinct = answers[0].agg(*(F.coalesce(F.sum(name), F.lit(0)) for name in ("tokens", "distinct"))).first()
+    replies = reduce(DataFrame.unionAll, answers).select("size", "bucket", "block", "totals").groupBy("block")
     run = lambda block, found: _score(block, found, buckets, tokens, distinct)
     scores = texts.select("block", "doc_id", "text").groupBy("block").cogroup(replies).applyInArrow(
         run, "doc_id long, n_tokens long, n_known long, base_score double, score double")

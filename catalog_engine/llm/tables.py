@@ -38,18 +38,19 @@ def with_fields(df: DataFrame, **types: DataType) -> StructType:
     return StructType([*df.schema.fields, *(StructField(name, kind) for name, kind in types.items())])
 
 
-def stored(df: DataFrame, drop_shuffles: bool = False) -> DataFrame:
+def stored(df: DataFrame, drop_shuffles: bool = False, codec: str = "snappy") -> DataFrame:
     """``df`` written to the cluster's shared folder and read back, so that no later step runs it again
     and a lost executor costs no more than its own tasks.
 
     ``drop_shuffles`` frees the executors' disks of the write's shuffle files as soon as it is done.
+    ``codec`` compresses the files.
     """
     spark = df.sparkSession
     path = run_dir(spark, "llm")
     before = spark.conf.get(_DROP_SHUFFLES)
     spark.conf.set(_DROP_SHUFFLES, drop_shuffles or before)
     try:
-        df.write.parquet(path)
+        df.write.parquet(path, compression=codec)
     finally:
         spark.conf.set(_DROP_SHUFFLES, before)
     return spark.read.parquet(path)
