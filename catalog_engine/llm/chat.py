@@ -4,8 +4,8 @@ A turn is a role and a list of parts. Each part is visited by its type: text is
 and an image, a sound or a document leaves a numbered placeholder such as ``<image 2>``. The
 attachment's reference and the number of tokens it will expand to are recorded beside the text.
 
-One turn becomes ``### role: content</turn>`` and a line feed. Every ``\``, ``#`` and ``<`` of a
-text gets a ``\`` before it, so no text can open or close a turn or pose as a placeholder, and
+One turn becomes ``### role: content</turn>`` and a line feed. Every ``\``, ``#``, ``<`` and ``:`` of a
+role or text gets a ``\`` before it, so none can open or close a turn or pose as a placeholder, and
 dropping those again gives the text back. The loss mask is a list of spans, in code points of
 the turn, that cover just the text of the assistant's turns.
 

@@ -110,6 +110,12 @@ def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float, width: int =
     return Network(mean, scale, *weights)
 
 
+def undecided() -> Network:
+    """A model that scores every text 0.5."""
+    inputs = _CLASSES + 6
+    return Network(np.zeros(inputs), np.ones(inputs), np.zeros((inputs, 1)), np.zeros(1), np.zeros(1), np.zeros(1))
+
+
 def score_quality(df: DataFrame, model: Network, text: str = "text") -> DataFrame:
     """``df`` with ``score``, the chance that the text is good; a column of that name is replaced."""
     kept = df.drop("score")
@@ -140,7 +146,8 @@ def fit_on_documents(spark: SparkSession, folder: str) -> Network:
 
     Positives are up to ``TRAINING_TEXTS`` documents labelled good; the unlabelled
     texts are as many documents of any kind, without their labels. The class prior
-    is the share of good ones among the labelled documents."""
+    is the share of good ones among the labelled documents. Where no document is
+    known to be good, there is nothing to learn from and every text scores 0.5."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text").where(fold(F.col("doc_id"), 3) != 1)
     labels = read_table(spark, folder, "labels").where(F.col("quality").isNotNull() & (fold(F.col("doc_id"), 3) != 1))
     prior = labels.agg(F.avg("quality")).first()[0]
@@ -148,7 +155,7 @@ def fit_on_documents(spark: SparkSession, folder: str) -> Network:
     positive = measured(documents.join(F.broadcast(good), "doc_id", "left_semi"))
     unlabelled = measured(bounded_sample(documents, "doc_id", TRAINING_TEXTS))
     if not len(positive) or not len(unlabelled):
-        raise ValueError("no labelled good documents to learn from")
+        return undecided()
     return fit(positive, unlabelled, prior)
 
 

@@ -40,6 +40,17 @@ def test_quality_of_held_out_documents(spark, small_dir):
     assert sum(g > b for g in good for b in bad) / (len(good) * len(bad)) > 0.95
 
 
+def test_quality_without_known_good_texts(spark, tmp_path):
+    rows = [(1, EN, 5.0), (2, None, 5.0), (3, "", 5.0), (None, DE * 900, 5.0), (1, EN, 5.0)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, score double")  # score: a clashing name
+    labels = spark.createDataFrame([(1, None), (2, 0), (None, 0)], "doc_id long, quality int")
+    for name, docs, known in (("bad", documents, labels), ("none", documents, labels.limit(0)), ("empty", documents.limit(0), labels.limit(0))):
+        docs.write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        known.write.parquet(f"{tmp_path}/{name}/labels.parquet")
+        found = quality.run_document_quality(spark, f"{tmp_path}/{name}").collect()
+        assert [row.score for row in found] == [0.5] * docs.count()
+
+
 def test_trigram_queries():
     assert trigram_query("[0-9a-f]{24,}") is None
     assert trigram_query("ab?c") is None
