@@ -3,8 +3,7 @@
 Everything here is a narrow, per-page transformation: a page is split into its
 course blocks with one ``posexplode(split(...))`` and every field is read from
 the block with built-in regular-expression functions, so extraction runs
-inside the scan stage; the only shuffle is the spreading of pages that
-arrive in fewer partitions than there are task slots. Label/value details are kept as an
+inside the scan stage, without a shuffle. Label/value details are kept as an
 array per block and read with higher-order functions, which avoids a pivot
 (and its shuffle) when a field is needed.
 """
@@ -51,9 +50,7 @@ def course_blocks(pages: DataFrame) -> DataFrame:
     ``block_pos`` from 1 in page order and the block's ``block`` markup.
 
     Comments and scripts are removed first, so blocks inside them do not
-    count. NULL or empty pages give no rows. Pages arriving in fewer
-    partitions than there are task slots are spread first, so the block
-    regexes of different pages run in parallel.
+    count. NULL or empty pages give no rows.
     """
     keep = [c for c in pages.columns if c != "html"]
     pieces = F.split(without_comments_and_scripts("html"), BLOCK_START, -1)
