@@ -12,7 +12,8 @@ such star is compared exactly, in blocks of bounded size; of its links only a sp
 of copies never become pairs. Components of these links are the groups of near duplicates.
 
 Texts without words have an empty set and link with nothing. Fewer words than a shingle has make one shingle.
-Rows that repeat an id are taken as one document. Other columns are not carried.
+Each row gets its own result, also where its id is repeated with another text; sets found only in rows without an id
+link with nothing. Other columns are not carried.
 """
 
 from __future__ import annotations
@@ -92,8 +93,8 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = [(len(s), set_key(s)) for s in shingle_sets(batch.column(1))]
         sizes, keys = zip(*sets) if sets else ((), ())
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64())],
-                                         names=["doc_id", "n_shingles", "set_key"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64())],
+                                         names=["doc_id", "text_hash", "n_shingles", "set_key"])
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,8 +174,9 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if block != current:
                 found += linked(keys, texts)
                 current, keys, texts = block, [], []
-            keys.append(key)
-            texts.append(text)
+            if not keys or key != keys[-1]:  # a repeated row brings its text again
+                keys.append(key)
+                texts.append(text)
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*found) if found else ([], []))], names=["a", "b"])
     found = linked(keys, texts)
     yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*found) if found else ([], []))], names=["a", "b"])
@@ -184,9 +186,11 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every document in ``documents`` (doc_id, text).
 
     ``component_id`` is the smallest id that links lead to, the document's own included."""
-    texts = documents.select("doc_id", "text")
-    described = stored(texts.mapInArrow(_describe, "doc_id long, n_shingles long, set_key long"))
-    sets = described.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
+    texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    described = stored(texts.mapInArrow(_describe, "doc_id long, text_hash long, n_shingles long, set_key long"))
+    # One row stands for each set; the hash tells it from other texts under its id.
+    sets = described.where("n_shingles > 0").groupBy("set_key").agg(
+        F.min("doc_id").alias("doc_id"), F.min_by("text_hash", "doc_id").alias("text_hash"))
     signed = texts.select("text").mapInArrow(_sign, "signature long, set_key long")
     sorted_rows = signed.repartition("signature").sortWithinPartitions("signature", "set_key")
     stars = stored(sorted_rows.mapInArrow(_tie, "root long, set_key long, band int").groupBy("root", "set_key").agg(F.max("band").alias("band")))
@@ -198,8 +202,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     own = F.pmod(F.xxhash64("set_key"), F.col("cuts")).cast("int")
     met = F.transform(F.sequence(F.lit(0), F.col("cuts") - 1), lambda i: F.struct(F.least(i, own).alias("one"), F.greatest(i, own).alias("other")))
     placed = members.select("root", "set_key", F.explode(met).alias("block"))
-    blocks = placed.join(sets, "set_key").join(texts, "doc_id").select("root", "block.one", "block.other", "set_key", "text")
-    blocks = blocks.repartition("root", "one", "other").sortWithinPartitions("root", "one", "other")
+    blocks = placed.join(sets, "set_key").join(texts, ["doc_id", "text_hash"]).select("root", "block.one", "block.other", "set_key", "text")
+    blocks = blocks.repartition("root", "one", "other").sortWithinPartitions("root", "one", "other", "set_key")
     links = blocks.mapInArrow(_compare, "a long, b long")
 
     roots = connected_components(links)

@@ -43,6 +43,14 @@ def test_near_duplicates_equal_brute_force(spark, documents):
     assert similar_sets.near_duplicates(documents(texts).limit(0)).count() == 0
 
 
+def test_repeated_ids_keep_their_own_texts(spark):
+    one, other = ([f"{name}{i}" for i in range(60)] for name in "ab")
+    copies = [(9, one), (9, other), (9, one), (9, one), (4, one[1:]), (6, other[1:]), (None, other[2:]), (7, one[30:] + other[30:])]
+    rows = spark.createDataFrame([(i, " ".join(words)) for i, words in copies], "doc_id long, text string")
+    found = Counter(map(tuple, similar_sets.near_duplicates(rows).collect()))
+    assert found == Counter({(9, 56, 4): 3, (9, 56, 6): 1, (4, 55, 4): 1, (6, 55, 6): 1, (None, 54, None): 1, (7, 56, 7): 1})
+
+
 def test_blocks_of_a_large_star_lose_no_link(spark, documents, monkeypatch):
     monkeypatch.setattr(similar_sets, "BLOCK_SETS", 16)
     rng = random.Random(4)
