@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -60,6 +61,43 @@ def test_blocks_of_a_large_star_lose_no_link(spark, documents, monkeypatch):
     assert found == dict(enumerate(plain_components(texts)))
 
 
+def test_a_family_over_many_blocks_is_sent_about_twice(spark, documents, monkeypatch):
+    """The texts that are compared grow with the family, not with its square, and members that link to few others are still found."""
+    monkeypatch.setattr(similar_sets, "BLOCK_SETS", 16)
+    base = [f"w{i}" for i in range(200)]
+    chain = [" ".join(base[k:] + [f"end{i}" for i in range(k)]) for k in range(0, 80, 8)]
+    texts = [" ".join([*base, f"x{n}"]) for n in range(300)] + chain
+    sent = spark.sparkContext.accumulator(0)
+    compare = similar_sets._compare
+
+    def counted(batches):
+        def passed():
+            for batch in batches:
+                sent.add(len(batch))
+                yield batch
+
+        yield from compare(passed())
+
+    monkeypatch.setattr(similar_sets, "_compare", counted)
+    found = {row.doc_id: (row.n_shingles, row.component_id) for row in similar_sets.near_duplicates(documents(texts)).collect()}
+    assert found == dict(enumerate(plain_components(texts)))
+    assert sent.value < 3 * len(texts)
+
+
+def test_sketches_rule_out_unlike_sets_and_lose_no_link():
+    rng = np.random.default_rng(3)
+    for size in (1, 7, 60, 250, 3000):
+        one = rng.integers(0, 2**63, size).astype(np.uint64)
+        near = np.concatenate((one[size // 8 :], rng.integers(0, 2**63, size // 16).astype(np.uint64)))
+        far = rng.integers(0, 2**63, size).astype(np.uint64)
+        for band in similar_sets._bands(size, similar_sets.SIMILARITY):
+            rows = np.stack([similar_sets.folded(similar_sets.sketch(s), band) for s in (one, one, far)])
+            assert similar_sets.may_link(rows, np.full(3, size)) == [(0, 1)]
+            if band in similar_sets._bands(len(near), similar_sets.SIMILARITY):
+                rows = np.stack([similar_sets.folded(similar_sets.sketch(s), band) for s in (one, near)])
+                assert similar_sets.may_link(rows, np.array([size, len(near)])) == [(0, 1)]
+
+
 def test_components_of_chains_and_hubs(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, 100 + i) for i in range(1, 30)] + [(7, 7), (3, 2), (None, 5)]
     found = dict(components.connected_components(spark.createDataFrame(links, "a long, b long")).collect())
