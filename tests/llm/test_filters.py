@@ -4,6 +4,8 @@ import math
 import os
 import random
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from catalog_engine.llm import decontaminate, language_id, quality, secret_scan
@@ -127,14 +129,30 @@ def test_leaks_are_found_where_their_words_are_common(spark):
         assert {(row.doc_id, row.item_id) for row in found} == leaks
 
 
-def test_words_are_weighted_by_all_documents(spark, monkeypatch):
-    monkeypatch.setattr(decontaminate, "SAMPLED_DOCUMENTS", 2)
+def test_words_are_weighted_by_all_documents(spark):
     documents = spark.createDataFrame([(i, "exam" if i < 9 else "other") for i in range(99)], "doc_id long, text string")
     latent = decontaminate.fit(documents, spark.createDataFrame([(1, "Exam")], "item_id long, text string"))
     # An item of one word is as long as the word's weight.
     assert math.isclose(latent.least[0], decontaminate.LEAST_PART * math.log(100 / 10), rel_tol=1e-5)
 
 
+def test_directions_come_from_all_documents(spark):
+    count, both = 12_000, 0.3
+    documents = spark.range(count).selectExpr("id AS doc_id", f"CASE WHEN id < {both * count} THEN 'Exam hall' WHEN id % 3 = 0 THEN 'hall' ELSE 'exam' END AS text")
+    latent = decontaminate.fit(documents, spark.createDataFrame([(1, "exam hall")], "item_id long, text string"))
+    pairs, hall = int(both * count), sum(i % 3 == 0 for i in range(int(both * count), count))
+    exam = count - pairs - hall
+    first, second = (next(decontaminate.word_lists(pa.array([w])))[0] for w in ("exam", "hall"))
+    places = [int(np.flatnonzero(latent.known == w)[0]) for w in (first, second)]
+    weight = np.log([(count + 1) / (pairs + n + 1) for n in (exam, hall)])
+    start = weight[:, None] * np.random.default_rng(5).normal(size=(2, decontaminate.DIRECTIONS))[places]
+    product = weight[:, None] * (np.array([[pairs + exam, pairs], [pairs, pairs + hall]]) @ start)
+    mine = weight[:, None] * start.sum(axis=0)
+    whole = np.zeros_like(product)
+    whole[places] = product / np.linalg.norm(product) + mine / np.linalg.norm(mine)
+    assert np.allclose(latent.places[places], weight[:, None] * np.linalg.qr(whole)[0][places], atol=1e-4)
+
+
 def test_items_of_common_words_count_only_as_copies(spark):
     rng = random.Random(7)
     common = "the of and to in is was that it for on are as with his they at be this from".split()
