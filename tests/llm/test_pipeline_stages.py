@@ -17,3 +17,10 @@ def test_no_text_is_lost_for_its_id(spark):
     rows = [(1, EN, "en", "a", 1), (2, EN, "en", "a", 1), (3, EN, "en", "a", 1), (3, DE, "de", "a", 1), (3, DE, "de", "a", 1), (None, "no id", "en", "a", 1)]
     kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, COLUMNS), "")
     assert sorted((row.doc_id or 0, row.text) for row in kept.collect()) == [(0, "no id"), (1, EN), (3, DE), (3, EN)]
+
+
+def test_every_labelled_document_teaches_its_language(spark):
+    common = spark.range(40_000).selectExpr("id AS doc_id", "'the cat' AS text", "'en' AS lang", "'a' AS source", "7L AS n_chars")
+    rare = [(50_000 + i, 3 * f"{letter}{letter}q ", lang, "a", 12) for i, letter in enumerate("bdfgjklmnp") for lang in (f"x{letter}", None)]
+    kept = corpus_pipeline.keep_identified(spark, common.unionByName(spark.createDataFrame(rare, COLUMNS)), "")
+    assert {(row.doc_id, row.lang) for row in kept.where("doc_id >= 50000").collect()} == {(row[0], row[2]) for row in rare if row[2]}
