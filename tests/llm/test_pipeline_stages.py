@@ -1,5 +1,7 @@
 """Stages of the corpus pipeline on small rows that the tests build."""
 
+import time
+
 import corpus_pipeline
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -24,3 +26,17 @@ def test_every_labelled_document_teaches_its_language(spark):
     rare = [(50_000 + i, 3 * f"{letter}{letter}q ", lang, "a", 12) for i, letter in enumerate("bdfgjklmnp") for lang in (f"x{letter}", None)]
     kept = corpus_pipeline.keep_identified(spark, common.unionByName(spark.createDataFrame(rare, COLUMNS)), "")
     assert {(row.doc_id, row.lang) for row in kept.where("doc_id >= 50000").collect()} == {(row[0], row[2]) for row in rare if row[2]}
+
+
+def test_no_stage_leaves_shuffle_files(spark, tmp_path, monkeypatch):
+    """Disk for a whole run is that of its largest stage."""
+    shuffles = lambda: spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n").count("shuffle_")
+    spark.range(1000).selectExpr("id AS doc_id").write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("spread", lambda spark, docs, folder: docs.repartition(8, "doc_id"))] * 3)
+    before = shuffles()
+    kept = corpus_pipeline.run(spark, str(tmp_path))
+    deadline = time.monotonic() + 20  # files go shortly after the write
+    while shuffles() > before and time.monotonic() < deadline:
+        time.sleep(0.2)
+    assert shuffles() <= before
+    assert kept.count() == 1000
