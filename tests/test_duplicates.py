@@ -14,8 +14,9 @@ def test_duplicates_match_sql(spark, small_dir, odd_dir, which):
     assert_same(duplicates.run_duplicate_courses(spark, folder), folder, duplicates.DUPLICATE_COURSES_SQL)
 
 
+@pytest.mark.parametrize("many", [5, duplicates.MANY])
 @pytest.mark.parametrize("least", [0.3, 0.5, 1.0])
-def test_a_code_that_many_courses_share(spark, least):
+def test_a_code_that_many_courses_share(spark, least, many):
     rng = random.Random(9)
     texts = [" ".join(rng.choices("a b c d e f g h i J".split(), weights=range(1, 11), k=rng.randint(0, 7))) for _ in range(70)] + [None, " "]
     codes = [(rng.choice(["x 1", "x 1", "x 2", None]), i) for i in [*range(80)] * 2]
@@ -23,6 +24,6 @@ def test_a_code_that_many_courses_share(spark, least):
     held = [{c for c, k in codes if k == i and c} for i in range(len(texts))]
     want = {(i, j): len(words[i] & words[j]) / len(words[i] | words[j]) for j in range(len(texts)) for i in range(j) if held[i] & held[j] and words[i] | words[j]}
     found = duplicates.duplicate_courses(
-        spark.createDataFrame(list(enumerate(texts)), "id BIGINT, description STRING"), spark.createDataFrame(codes, "full_code STRING, id BIGINT"), least)
+        spark.createDataFrame(list(enumerate(texts)), "id BIGINT, description STRING"), spark.createDataFrame(codes, "full_code STRING, id BIGINT"), least, many)
     got = [tuple(r) for r in found.collect()]
     assert sorted(got) == sorted((i, j, s) for (i, j), s in want.items() if s >= least) and got
