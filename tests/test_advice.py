@@ -81,3 +81,19 @@ def test_retake_advice_and_pairs(spark):
     pairs = [(a, b) for a in range(1, 17) for b in range(1, 17)]
     found = advice.leads_to(edges, spark.createDataFrame(pairs * 2, "src BIGINT, dst BIGINT")).collect()
     assert sorted(tuple(r) for r in found) == sorted((a, b) for a in below for b in below[a])
+
+
+def test_courses_that_share_a_code(spark):
+    """Of the courses under a failed code only those count that the requested one builds on, unless another of their codes was passed."""
+    codes = [(i, "d", "1") for i in range(2, 40)] + [(2, "d", "2"), (3, "d", "3"), (39, None, "1")]
+    found = advice.retake_advice(
+        spark.createDataFrame([(7, 1, 1), (8, 1, 5), (9, 2, 1)], "request_id BIGINT, student_id BIGINT, course_id BIGINT"),
+        spark.createDataFrame([(1, 2), (2, 3), (3, 4), (4, 3), (50, 39)], "id BIGINT, required_id BIGINT"),
+        spark.createDataFrame([(1, "d", "1", False, "F"), (1, " D", "2", False, "B"), (2, "d", "3", False, "NP"), (2, None, "1", False, "F")],
+                              "student_id BIGINT, dept STRING, code2 STRING, in_progress BOOLEAN, grade STRING"),
+        spark.createDataFrame(codes, "id BIGINT, code1 STRING, code2 STRING"))
+    assert sorted(tuple(r) for r in found.collect()) == [(7, 3), (7, 4), (9, 3)]
+    names = spark.createDataFrame([(i, "x") for i in range(2, 40)], "node BIGINT, name STRING")
+    edges = spark.createDataFrame([(1, 2), (2, 1), (2, 40)], "src BIGINT, dst BIGINT")
+    below = advice.named_below(edges, names, spark.createDataFrame([(1, "x"), (2, "x"), (1, "y")], "src BIGINT, name STRING"))
+    assert sorted(tuple(r) for r in below.collect()) == [(1, "x", 2), (2, "x", 2)]
