@@ -1,8 +1,10 @@
 """Plans stay in the JVM, read only needed columns and never pair all rows."""
 
+import re
+
 import pytest
 
-from catalog_engine.operators import clean, extract, reports, requirements, students
+from catalog_engine.operators import clean, extract, references, reports, requirements, students
 
 
 def plan_text(df):
@@ -23,3 +25,7 @@ def test_scan_prunes_columns(spark, small_dir):
     text = plan_text(reports.run_title_counts(spark, small_dir))
     assert "ReadSchema: struct<title:string,units:int>" in text
     assert "PushedFilters: [IsNotNull(units), LessThanOrEqual(units,1)]" in text
+
+
+def test_leaves_are_sorted_once_for_all_levels(spark, small_dir):
+    assert len(re.findall(r"Sort \[id#\d+L? ASC NULLS FIRST, tkey", plan_text(requirements.run_prune_requirements(spark, small_dir)))) == 1
