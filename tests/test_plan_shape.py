@@ -29,3 +29,8 @@ def test_scan_prunes_columns(spark, small_dir):
 
 def test_leaves_are_sorted_once_for_all_levels(spark, small_dir):
     assert len(re.findall(r"Sort \[id#\d+L? ASC NULLS FIRST, tkey", plan_text(requirements.run_prune_requirements(spark, small_dir)))) == 1
+
+
+def test_only_ids_of_ranges_are_sent_on(spark, small_dir):
+    text = references.run_course_references(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Filter .* AND Contains\(", text)
