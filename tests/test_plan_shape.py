@@ -34,3 +34,7 @@ def test_leaves_are_sorted_once_for_all_levels(spark, small_dir):
 def test_only_ids_of_ranges_are_sent_on(spark, small_dir):
     text = references.run_course_references(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert re.search(r"Filter .* AND Contains\(", text)
+
+
+def test_records_are_grouped_without_a_table_of_all_groups(spark, small_dir):
+    assert "HashAggregate" not in plan_text(students.run_completed_courses(spark, small_dir))
