@@ -38,3 +38,15 @@ def test_only_ids_of_ranges_are_sent_on(spark, small_dir):
 
 def test_records_are_grouped_without_a_table_of_all_groups(spark, small_dir):
     assert "HashAggregate" not in plan_text(students.run_completed_courses(spark, small_dir))
+
+
+def test_only_asked_records_are_grouped(spark, small_dir):
+    records = students.read_table(spark, small_dir, "transcripts")
+    requests, texts, codes, categories, courses = (
+        students.read_table(spark, small_dir, name) for name in ("eligibility_requests", "prereqs", "course_codes", "categories", "courses"))
+    seen = []
+    grouped = students.completed_courses
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(students, "completed_courses", lambda rows: seen.append(rows.count()) or grouped(rows))
+        students.evaluate_requests(requests, records, requirements.leaves(students.requested_texts(requests, texts, codes), categories), courses)
+    assert seen[0] < records.count() / 2
