@@ -55,6 +55,18 @@ def test_cheapest_way(spark):
     assert advice.cheapest_way(tables[0].limit(0), *tables[1:]).collect() == []
 
 
+def test_dear_options_are_not_followed(spark):
+    """Course 1 takes course 2 (3 units with what it needs) or 3 (9 units); what 3 needs can't matter, what 2 needs can."""
+    needed = spark.createDataFrame([(1, 1, 2, False), (1, 1, 3, False), (2, 1, 4, False), (3, 1, 5, False), (4, 1, 6, False), (5, 1, 6, False)],
+                                   "id BIGINT, group_no INT, required_id BIGINT, concurrent BOOLEAN")
+    own = spark.createDataFrame([(1, 1), (2, 1), (3, 7), (4, 1), (5, 1), (6, 1)], "id BIGINT, own BIGINT")
+    ways = advice.options_with_prices(needed, own)
+    assert {(r.id, r.required_id): (r.units, r.most) for r in ways.collect()} == {
+        (1, 2): (3, 3), (1, 3): (9, 3), (2, 4): (2, 2), (3, 5): (2, 2), (4, 6): (1, 1), (5, 6): (1, 1)}
+    found = advice.courses_that_matter(spark.createDataFrame([(1,)], "root BIGINT"), ways)
+    assert sorted(tuple(r) for r in found.collect()) == [(1, 1), (1, 2), (1, 4)]
+
+
 def reached(rows):
     below = {}
     for i, _, required, _ in rows:
