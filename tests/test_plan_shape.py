@@ -36,6 +36,13 @@ def test_only_ids_of_ranges_are_sent_on(spark, small_dir):
     assert re.search(r"Filter .* AND Contains\(", text)
 
 
+def test_records_of_a_student_and_course_are_shuffled_once(spark):
+    records = students.transcript_dedup(spark.createDataFrame(
+        [(1, "d", "1", "fall 2020", False, "A", None)],
+        "student_id BIGINT, dept STRING, code2 STRING, term STRING, in_progress BOOLEAN, grade STRING, recorded_at TIMESTAMP"))
+    assert plan_text(records.groupBy("student_id", "dept", "code2").count()).count("Exchange hashpartitioning") == 1
+
+
 def test_records_are_grouped_without_a_table_of_all_groups(spark, small_dir):
     assert "HashAggregate" not in plan_text(students.run_completed_courses(spark, small_dir))
 
