@@ -1,6 +1,7 @@
 """Course references, suggestions for missing codes, and pages saved as files, on rows that the tests build."""
 
 import random
+import re
 
 from catalog_engine.operators import references, requirements
 from catalog_engine.sources import pages
@@ -29,6 +30,11 @@ def test_references_take_the_longest_name(spark):
     ]
 
 
+def test_words_before_tokens_are_looked_up_without_the_texts(spark):
+    text = found(spark)[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Aggregate \[before#\d+\]", text) and not re.search(r"Aggregate \[id#\d+L?, prereq#\d+, home", text)
+
+
 def test_missing_codes_get_near_ones(spark):
     rows, codes = found(spark)
     assert references.code_suggestions(rows, codes).collect() == [("late 7", 1, [])]
