@@ -1,6 +1,7 @@
 """Courses stored twice, against SQL and against all pairs."""
 
 import random
+import re
 
 import pytest
 
@@ -27,3 +28,11 @@ def test_a_code_that_many_courses_share(spark, least, many):
         spark.createDataFrame(list(enumerate(texts)), "id BIGINT, description STRING"), spark.createDataFrame(codes, "full_code STRING, id BIGINT"), least, many)
     got = [tuple(r) for r in found.collect()]
     assert sorted(got) == sorted((i, j, s) for (i, j), s in want.items() if s >= least) and got
+
+
+def test_texts_are_sent_to_their_codes_once(spark):
+    courses = spark.createDataFrame([(1, "a b"), (2, "b A"), (3, None), (4, " "), (None, "a b")], "id BIGINT, description STRING")
+    codes = spark.createDataFrame([("x 1", i) for i in (1, 2, 2, 3, 4, 9, None)], "full_code STRING, id BIGINT")
+    found = duplicates.duplicate_courses(courses.union(courses), codes)
+    assert [tuple(r) for r in found.collect()] == [(1, 2, 1.0)]
+    assert re.search(r"ReusedExchange.* Exchange hashpartitioning\(full_code#\d+, word#", found._jdf.queryExecution().executedPlan().toString())
