@@ -35,6 +35,19 @@ def test_words_before_tokens_are_looked_up_without_the_texts(spark):
     assert re.search(r"Aggregate \[before#\d+\]", text) and not re.search(r"Aggregate \[id#\d+L?, prereq#\d+, home", text)
 
 
+def test_names_are_looked_up_by_the_number_of_a_text(spark):
+    text = found(spark)[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert "before#" in text and not [line for line in text.splitlines() if "before#" in line and "prereq#" in line]
+
+
+def test_texts_without_an_id_and_repeated_ones_are_kept_apart(spark):
+    texts = spark.createDataFrame([(None, "math 53", None)] * 2 + [(1, "53, 1b", "math"), (1, "7", None)], "id BIGINT, prereq STRING, home STRING")
+    codes = spark.createDataFrame([(i, d, n) for _, i, d, n in CODES], "id BIGINT, code1 STRING, code2 STRING")
+    rows = references.course_references(texts, codes, spark.createDataFrame(CATEGORIES, "ord INT, long_s STRING, short STRING, alt STRING"))
+    assert sorted((r.prereq, r.word_pos, r.id, r.short, r.ids) for r in rows.collect()) == [
+        ("53, 1b", 1, 1, "math", [14]), ("53, 1b", 2, 1, "math", [13]), ("7", 1, 1, None, []), *[("math 53", 2, None, "math", [14])] * 2]
+
+
 def test_missing_codes_get_near_ones(spark):
     rows, codes = found(spark)
     assert references.code_suggestions(rows, codes).collect() == [("late 7", 1, [])]
