prerequisite_audit: give records the number of their code before they are sent on

Symptom: With ten times the transcripts (0.06 GB), the job shuffled 895 MB and took 2374 CPU seconds a GB.
Evidence: Transcripts were read and shuffled twice, once as courses taken and once as courses passed (166 and 217 MB). Both sides of the largest join, 18 million rows of required courses (322 MB), carried codes as two texts.
Fix: Records are cleaned once and get a number for their code, and records under codes that no requirement uses are left out. All later joins use that number and send only the records that each side needs.
Effect: at 1 GB of input CPU 2578 -> 1671 s, shuffle 9.45 -> 8.32 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 0.56 GB, longest task 31 -> 22 s, peak JVM execution memory of a task 1577 -> 940 MB; at 6 GB of input CPU 14495 -> 7145 s, shuffle 52.80 -> 48.95 GB, spill 63.57 -> 0.00 GB, read 6.19 -> 3.37 GB, longest task 45 -> 19 s, peak JVM execution memory of a task 1678 -> 940 MB; with hot keys, at 1 GB of input CPU 1910 -> 1600 s, shuffle 8.10 -> 7.18 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.54 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 1409 -> 839 MB.

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalog_engine import rules
-from catalog_engine.operators.students import completed_courses, normalized, transcript_dedup
+from catalog_engine.operators.students import completed_courses, transcript_dedup
 from catalog_engine.session import cut_lineage
 from catalog_engine.sources.tables import read_table
 
@@ -127,31 +127,36 @@ def term_number(term: Column) -> Column:
 def prerequisite_audit(transcripts: DataFrame, codes: DataFrame, requirements: DataFrame, failing=rules.FAILING_GRADES) -> DataFrame:
     """(id, n_taken, n_unmet) of every course with requirements that was taken: how often, and how often
     without having met them by then. A record counts for the smallest course id with its code."""
-    records = transcript_dedup(transcripts).withColumn("at", term_number(F.col("term"))).where("at IS NOT NULL")
-    passed = ~F.col("in_progress") & F.col("grade").isNotNull() & ~F.col("grade").isin(failing)
-    # One row per student and code: its terms are few, so the list of them is short.
-    history = records.groupBy("student_id", F.col("dept").alias("code1"), "code2").agg(
-        F.min(F.when(passed, F.col("at"))).alias("first_passed"), F.collect_list("at").alias("terms"))
     needed = cut_lineage(options(requirements))
-    holder = codes.groupBy("code1", "code2").agg(F.min("id").alias("id")).join(needed.select("id").distinct(), "id", "left_semi")
-    numbered = cut_lineage(holder.withColumn("code", F.monotonically_increasing_id()))
-    terms = normalized(transcripts).select("student_id", F.col("dept").alias("code1"), "code2", "term").where(term_number(F.col("term")).isNotNull())
-    # A record is one code in one term, however often it was written down.
-    taken = cut_lineage(
-        terms.join(numbered, ["code1", "code2"]).select("student_id", "id", "code", "term").repartition("student_id", "id").distinct()
-        .groupBy("student_id", "id", term_number(F.col("term")).alias("at")).agg(F.count("*").alias("n")))
+    numbered = cut_lineage(codes.groupBy("code1", "code2").agg(F.min("id").alias("id")).withColumn("code", F.monotonically_increasing_id()))
+    holder = numbered.join(needed.select("id").distinct(), "id", "left_semi").select("id", "code")
+    listed = codes.join(numbered.drop("id"), ["code1", "code2"]).select(F.col("id").alias("required_id"), F.col("code").alias("required")).distinct()
+    asked = cut_lineage(needed.join(listed, "required_id").join(holder, "id").select("code", "group_no", "required", "concurrent"))
+
+    # Records are sent on several times, so they first get the number of their code instead of its texts, and whether
+    # courses under that code have requirements (asks) or are required (counts).
+    used = holder.select("code", F.lit(True).alias("asks"), F.lit(False).alias("counts")).union(asked.select("required", F.lit(False), F.lit(True)))
+    used = numbered.drop("id").join(used.groupBy("code").agg(F.bool_or("asks").alias("asks"), F.bool_or("counts").alias("counts")), "code")
+    passed = ~F.col("in_progress") & F.col("grade").isNotNull() & ~F.col("grade").isin(failing)
+    records = transcript_dedup(transcripts).withColumn("at", term_number(F.col("term"))).where("at IS NOT NULL")
+    records = records.groupBy("student_id", F.col("dept").alias("code1"), "code2", "at").agg(
+        F.count("*").alias("n"), F.coalesce(F.bool_or(passed), F.lit(False)).alias("passed"))
+    records = cut_lineage(records.join(used, ["code1", "code2"]).select("student_id", "code", "at", "n", "passed", "asks", "counts"))
+    asking = records.where("asks").select("student_id", "code", "at", "n")
+    past = records.where("counts").select("student_id", F.col("code").alias("required"), F.col("at").alias("past_at"), "passed")
+
     # Only groups that are met go on: most options are courses of which a student has no record.
-    listed = codes.select(F.col("id").alias("required_id"), "code1", "code2").distinct()
-    looked_up = needed.join(listed, "required_id").groupBy("id", "group_no", "code1", "code2").agg(F.bool_or("concurrent").alias("concurrent"))
-    met = (F.col("first_passed") < F.col("at")) | (F.col("concurrent") & F.array_contains("terms", F.col("at")))
+    met = (F.col("passed") & (F.col("past_at") < F.col("at"))) | (F.col("concurrent") & (F.col("past_at") == F.col("at")))
     groups = (
-        taken.join(cut_lineage(looked_up), "id").join(history, ["student_id", "code1", "code2"]).where(met)
-        .select("student_id", "id", "at", "n", "group_no").distinct()
-        .groupBy("student_id", "id", "at", "n").agg(F.count("*").alias("n_groups"))
+        asking.join(asked, "code").join(past, ["student_id", "required"]).where(met)
+        .select("student_id", "code", "at", "n", "group_no").repartition("student_id", "code").distinct()
+        .groupBy("student_id", "code", "at", "n").agg(F.count("*").alias("n_groups"))
+        .groupBy("code", "n_groups").agg(F.sum("n").alias("n_met"))
     )
     every = needed.groupBy("id").agg(F.count_distinct("group_no").alias("n_groups"))
-    allowed = groups.join(every, ["id", "n_groups"]).groupBy("id").agg(F.sum("n").alias("n_met"))
-    return taken.groupBy("id").agg(F.sum("n").alias("n_taken")).join(allowed, "id", "left").select(
+    allowed = groups.join(holder, "code").join(every, ["id", "n_groups"]).groupBy("id").agg(F.sum("n_met").alias("n_met"))
+    taken = asking.groupBy("code").agg(F.sum("n").alias("n")).join(holder, "code").groupBy("id").agg(F.sum("n").alias("n_taken"))
+    return taken.join(allowed, "id", "left").select(
         "id", "n_taken", (F.col("n_taken") - F.coalesce("n_met", F.lit(0))).alias("n_unmet"))
 
 

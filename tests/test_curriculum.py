@@ -68,3 +68,18 @@ def test_depth_and_first_terms_match_plain_versions(spark):
 def test_student_jobs_match_sql(spark, small_dir, odd_dir, fn, sql, which):
     folder = small_dir if which == "small" else odd_dir
     assert_same(fn(spark, folder), folder, sql)
+
+
+def test_audit_of_odd_records(spark):
+    codes = spark.createDataFrame([(1, "m", "1"), (1, "n", "1"), (3, "m", "1"), (2, "m", "2"), (4, "m", "4"), (5, None, "5")], "id BIGINT, code1 STRING, code2 STRING")
+    needed = spark.createDataFrame([(1, 1, 2, None), (1, 1, 2, False), (4, 1, 9, True), (5, 1, 2, False)], REQUIREMENTS)
+    rows = [(1, "M ", "2", "fall 2019", "A"), (1, "m", "1", "spring 2020", "F"), (1, "n", "1", "spring 2020", "A"), (1, "m", "1", "spring 02020", "A"),
+            (1, "m", "4", "fall 2021", "A"), (2, "m", "1", "fall 2019", "A"), (2, "m", "2", "fall 2019", "A"), (2, None, "5", "fall 2019", "A"), (2, "m", "1", None, "A"),
+            (None, "m", "2", "fall 2019", "A"), (None, "m", "1", "fall 2020", "A")]
+    records = spark.createDataFrame([(i, d, n, t, False, g, None) for i, d, n, t, g in rows * 2],
+                                    "student_id BIGINT, dept STRING, code2 STRING, term STRING, in_progress BOOLEAN, grade STRING, recorded_at TIMESTAMP")
+    audit = curriculum.prerequisite_audit(records, codes, needed)
+    assert sorted(tuple(r) for r in audit.collect()) == [(1, 5, 2), (4, 1, 1)]
+    # Records are matched by the numbers of their codes, not by the texts.
+    plan = audit._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "student_id#" in line and "code1#" in line]
